@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # Accepted number text (after trimming spaces): optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# The same pattern for Java regexes, where "$" would also match before a
+# trailing line break; "\z" anchors at the very end of the text.
+JVM_NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 _INF = float("inf")
 
@@ -25,7 +28,7 @@ def _col(c: Column | str) -> Column:
 def lenient_double(c: Column | str) -> Column:
     """Text to double, NULL unless the trimmed text matches NUMBER_PATTERN and is finite."""
     text = F.trim(_col(c).cast("string"))
-    parsed = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    parsed = F.when(text.rlike(JVM_NUMBER_PATTERN), text.try_cast("double"))
     return F.when(~F.abs(parsed).eqNullSafe(F.lit(_INF)), parsed)
 
 

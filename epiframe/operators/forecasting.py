@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from epiframe.operators.cleaning import countries
 
-BY_LOCATION = Window.partitionBy("location").orderBy("date")
+
+
+def by_location() -> Window:
+    """Each location's series in date order."""
+    return Window.partitionBy("location").orderBy("date")
 
 
 def case_forecast(clean: DataFrame, horizon: int = 14, fit_rows: int = 28) -> DataFrame:
@@ -63,7 +67,7 @@ def daily_count_anomalies(clean: DataFrame, baseline_rows: int = 28, threshold:
     0 for an equal count and NULL otherwise.  ``is_anomaly`` flags a score of
     at least ``threshold`` in absolute value for either count.
     """
-    prior = BY_LOCATION.rowsBetween(-baseline_rows, -1)
+    prior = by_location().rowsBetween(-baseline_rows, -1)
 
     def z(c: str) -> F.Column:
         mean = F.avg(F.col(c).cast("double")).over(prior)

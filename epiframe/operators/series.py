@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from epiframe.functions.rates import round_double
 from epiframe.operators.cleaning import countries
 
-BY_LOCATION = Window.partitionBy("location").orderBy("date")
+
+
+def by_location() -> Window:
+    """Each location's series in date order."""
+    return Window.partitionBy("location").orderBy("date")
 
 
 def _trailing(n: int, partition: tuple[str, ...] = ()) -> Window:
@@ -92,13 +96,13 @@ def peak_candidates(clean: DataFrame, metric: str = "new_cases_smoothed", locati
     """
     series = _focus(countries(clean), location).where(F.col(metric).isNotNull())
     v = F.col(metric)
-    prev = F.coalesce(F.lag(v).over(BY_LOCATION), F.lit(-1.0))
-    nxt = F.coalesce(F.lead(v).over(BY_LOCATION), F.lit(-1.0))
+    prev = F.coalesce(F.lag(v).over(by_location()), F.lit(-1.0))
+    nxt = F.coalesce(F.lead(v).over(by_location()), F.lit(-1.0))
     marked = series.select(
         "location",
         "date",
         v.alias("value"),
-        F.row_number().over(BY_LOCATION).alias("position"),
+        F.row_number().over(by_location()).alias("position"),
         ((v >= prev) & (v > nxt)).alias("is_peak"),
     )
     return marked.where("is_peak").drop("is_peak")
@@ -166,7 +170,7 @@ def lag_adjusted_cfr(
         "location",
         "date",
         "new_deaths_smoothed",
-        F.lag("new_cases_smoothed", lag).over(BY_LOCATION).alias(ago),
+        F.lag("new_cases_smoothed", lag).over(by_location()).alias(ago),
     ).where(F.col(ago) >= F.lit(float(min_cases)))
     rated = lagged.withColumn(pct, round_double(F.lit(100.0) * F.col("new_deaths_smoothed") / F.col(ago)))
     top = _top_per_location(rated, [F.col(pct).desc_nulls_last(), F.col("date")], k, location)
@@ -193,7 +197,7 @@ def series_gaps(clean: DataFrame) -> DataFrame:
 def downward_revisions(clean: DataFrame) -> DataFrame:
     """Days on which a country's cumulative cases fall below the previous reported value."""
     series = countries(clean).where(F.col("total_cases").isNotNull())
-    prev = F.lag("total_cases").over(BY_LOCATION)
+    prev = F.lag("total_cases").over(by_location())
     out = series.select("location", "date", "total_cases", prev.alias("previous_total_cases"))
     return out.where(F.col("total_cases") < F.col("previous_total_cases")).select(
         "location",
@@ -299,7 +303,7 @@ def best_death_lag(clean: DataFrame, max_lag: int = 28, min_pairs: int = 30) ->
     lagged = series.select(
         "location",
         y.alias("y"),
-        *[F.lag("new_cases_smoothed", lag).over(BY_LOCATION).alias(f"x{lag}") for lag in range(max_lag + 1)],
+        *[F.lag("new_cases_smoothed", lag).over(by_location()).alias(f"x{lag}") for lag in range(max_lag + 1)],
     )
     aggs = []
     for lag in range(max_lag + 1):

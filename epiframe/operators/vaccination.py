@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from epiframe.functions import scaled_rate
 from epiframe.operators.cleaning import countries
 
-BY_LOCATION = Window.partitionBy("location").orderBy("date")
+
+
+def by_location() -> Window:
+    """Each location's series in date order."""
+    return Window.partitionBy("location").orderBy("date")
 
 
 def joined_panel(cases: DataFrame, vax: DataFrame, location: str | None = None) -> DataFrame:
@@ -37,7 +41,7 @@ def joined_panel(cases: DataFrame, vax: DataFrame, location: str | None = None)
 
 def with_rolling_doses(joined: DataFrame) -> DataFrame:
     """Running doses per location (NULL as 0) and doses per 100 people."""
-    rolling = F.sum(F.coalesce(F.col("new_vaccinations"), F.lit(0))).over(BY_LOCATION)
+    rolling = F.sum(F.coalesce(F.col("new_vaccinations"), F.lit(0))).over(by_location())
     return joined.withColumn("rolling_doses", rolling).withColumn(
         "doses_per_100", scaled_rate("rolling_doses", "population", 100, 10)
     )
