@@ -331,3 +331,54 @@ def approx_release_delay_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_deaths_per_million_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_deaths_per_million_quantiles(totals.country_scorecard(_cases(spark, tables_dir)))
+
+
+# Batch merges, history and whole runs --------------------------------------------------
+
+
+def _merge_by_release_day(spark: SparkSession, raw: DataFrame, spec, name: str) -> DataFrame:
+    """Apply the release-day batches in ascending order, committing a calendar year at a time."""
+    from epiframe.plans import merge
+    from epiframe.sources.workspace import run_folder
+
+    store = merge.open_store(spark, run_folder(spark, name), spec)
+    batches = merge.with_release_day_batches(raw)
+    days = sorted(r[0] for r in batches.select(merge.BATCH).distinct().collect())
+    years: dict[str, list[str]] = {}
+    for d in days:
+        years.setdefault(d[:4], []).append(d)
+    merge.apply_in_order(store, batches, spec, list(years.values()))
+    if days:
+        merge.merge_batches(store, batches, spec, [days[-1]])
+    return merge.stored_clean(store, spec)
+
+
+def merge_case_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from epiframe.schema import CASES
+
+    return _merge_by_release_day(spark, tables.read_case_reports(spark, tables_dir), CASES, "merge_case_batches")
+
+
+def merge_vaccination_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from epiframe.schema import VACCINATIONS
+
+    raw = tables.read_vaccination_reports(spark, tables_dir)
+    return _merge_by_release_day(spark, raw, VACCINATIONS, "merge_vaccination_batches")
+
+
+def scorecard_restatements(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    from epiframe.plans.history import scorecard_restatements as restated
+
+    return restated(tables.read_case_reports(spark, tables_dir), cutoff)
+
+
+def full_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from epiframe.plans import report_run
+
+    return report_run.full_report_run(spark, tables_dir, work_path(spark, "full_report_run"))
+
+
+def publish_report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from epiframe.plans import report_run
+
+    return report_run.publish_reports(spark, tables_dir, work_path(spark, "published"))

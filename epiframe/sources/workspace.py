@@ -20,13 +20,12 @@ _log = logging.getLogger(__name__)
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; a fresh local one is set only when none is configured."""
     sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir")
+    if configured:
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir")
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
     local = tempfile.mkdtemp(prefix="epiframe-")
     _log.warning("spark.checkpoint.dir is not set; using the local folder %s", local)
     sc.setCheckpointDir(local)
