@@ -28,12 +28,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session has cores over all cores.
+
+    Typing raw text is CPU-heavy; a table stored as one large row group would
+    otherwise be typed by a single task.  A scan of a large table already has
+    far more splits than cores and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _raw(spark: SparkSession, tables_dir: str, name: str, spec: PanelSpec) -> DataFrame:
     df = read_table(spark, tables_dir, name)
     cols = [F.col(c).cast("string").alias(c) for c in spec.raw_columns]
     if "release_ts" in df.columns:
         cols.append(F.col("release_ts"))
-    return df.select(*cols)
+    return spread_small_scan(df.select(*cols))
 
 
 def read_case_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
