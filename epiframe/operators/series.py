@@ -293,45 +293,35 @@ def stale_locations(clean: DataFrame, min_days: int = 28) -> DataFrame:
 def best_death_lag(clean: DataFrame, max_lag: int = 28, min_pairs: int = 30) -> DataFrame:
     """Per country, the lag in rows at which smoothed deaths correlate best with smoothed cases.
 
-    All lags are evaluated in one grouped aggregation over lagged columns, so
-    the rows are not multiplied by the number of lags.
+    Each row gathers the cases of its last ``max_lag + 1`` rows with one
+    sliding window, then fans out into (lag, cases, deaths) pairs; one narrow
+    hash aggregation per (location, lag) gives the Pearson correlation, and a
+    per-location window picks the best lag (ties to the smaller one).  A lag
+    counts with at least ``min_pairs`` pairs and variation on both sides.
     """
     series = countries(clean).where(
         F.col("new_cases_smoothed").isNotNull() & F.col("new_deaths_smoothed").isNotNull()
     )
-    y = F.col("new_deaths_smoothed")
-    lagged = series.select(
+    recent = by_location().rowsBetween(-max_lag, Window.currentRow)
+    gathered = series.select(
         "location",
-        y.alias("y"),
-        *[F.lag("new_cases_smoothed", lag).over(by_location()).alias(f"x{lag}") for lag in range(max_lag + 1)],
+        F.col("new_deaths_smoothed").alias("y"),
+        F.collect_list("new_cases_smoothed").over(recent).alias("xs"),
     )
-    aggs = []
-    for lag in range(max_lag + 1):
-        x = F.col(f"x{lag}")
-        y_paired = F.when(x.isNotNull(), F.col("y"))
-        corr = F.try_divide(F.covar_pop(x, F.col("y")), F.sqrt(F.var_pop(x) * F.var_pop(y_paired)))
-        aggs += [
-            corr.alias(f"c{lag}"),
-            F.count(x).alias(f"n{lag}"),
-            (F.min(x) < F.max(x)).alias(f"vx{lag}"),
-            (F.min(y_paired) < F.max(y_paired)).alias(f"vy{lag}"),
-        ]
-    per = lagged.groupBy("location").agg(*aggs)
-    options = F.array(
-        *[
-            F.struct(
-                F.lit(lag).alias("lag"),
-                F.col(f"c{lag}").alias("correlation"),
-                F.col(f"n{lag}").alias("pairs"),
-                ((F.col(f"n{lag}") >= min_pairs) & F.col(f"vx{lag}") & F.col(f"vy{lag}")).alias("valid"),
-            ).alias(f"o{lag}")
-            for lag in range(max_lag + 1)
-        ]
+    pairs = gathered.select("location", "y", F.size("xs").alias("n"), F.posexplode("xs").alias("p", "x")).select(
+        "location", (F.col("n") - 1 - F.col("p")).alias("lag"), "x", "y"
     )
-    exploded = per.select("location", F.explode(options).alias("o")).select(
-        "location", "o.lag", "o.correlation", "o.pairs", "o.valid"
+    per = pairs.groupBy("location", "lag").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.covar_pop("x", "y").alias("sxy"),
+        F.var_pop("x").alias("sxx"),
+        F.var_pop("y").alias("syy"),
+        (F.min("x") < F.max("x")).alias("x_varies"),
+        (F.min("y") < F.max("y")).alias("y_varies"),
     )
-    valid = exploded.where(F.col("valid") & F.col("correlation").isNotNull() & ~F.isnan("correlation"))
+    valid = per.where((F.col("pairs") >= min_pairs) & F.col("x_varies") & F.col("y_varies")).select(
+        "location", "lag", "pairs", F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))).alias("correlation")
+    ).where(F.col("correlation").isNotNull())
     w = Window.partitionBy("location").orderBy(F.col("correlation").desc(), F.col("lag"))
     best = valid.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
     return best.select(
