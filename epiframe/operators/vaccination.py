@@ -206,3 +206,44 @@ def vaccination_outcome_regression(cases: DataFrame, vax: DataFrame) -> DataFram
             "r_squared"
         ),
     ).orderBy("continent")
+
+
+def top_doses_per_100(cases: DataFrame, vax: DataFrame, min_population: int = 1_000_000, k: int = 15) -> DataFrame:
+    """The k countries with most doses per 100 people at their last joined day, above the floor.
+
+    The last day per location comes from a grouped ``max_by`` (one row per
+    location), so no window is needed; ties go to the location name.
+    """
+    rolled = with_rolling_doses(joined_panel(cases, vax))
+    last = rolled.groupBy("location").agg(
+        F.max_by(F.struct("continent", "date", "population", "rolling_doses", "doses_per_100"), "date").alias("l")
+    )
+    out = last.select(
+        "location",
+        F.col("l.continent").alias("continent"),
+        F.col("l.date").alias("last_date"),
+        F.col("l.population").alias("population"),
+        F.col("l.rolling_doses").alias("rolling_doses"),
+        F.col("l.doses_per_100").alias("doses_per_100"),
+    ).where(F.col("population") >= F.lit(min_population))
+    return out.orderBy(F.col("doses_per_100").desc_nulls_last(), "location").limit(k)
+
+
+def dose_threshold_pace(
+    cases: DataFrame, vax: DataFrame, thresholds: tuple[int, ...] = (50, 100)
+) -> DataFrame:
+    """Per country, days from the first joined day with doses given to each coverage threshold.
+
+    ``start_date`` is the first joined day whose running dose total is
+    positive; a threshold never reached gives NULL dates and days.
+    """
+    rolled = with_rolling_doses(joined_panel(cases, vax))
+    per = rolled.groupBy("location").agg(
+        F.min(F.when(F.col("rolling_doses") > 0, F.col("date"))).alias("start_date"),
+        *_first_dates(rolled, thresholds),
+    )
+    cols = [F.col("location"), F.col("start_date")]
+    for t in thresholds:
+        first = F.col(f"first_date_{t}_doses_per_100")
+        cols += [first, F.datediff(first, F.col("start_date")).alias(f"days_to_{t}")]
+    return per.select(*cols).orderBy("location")

@@ -382,3 +382,12 @@ def publish_report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     from epiframe.plans import report_run
 
     return report_run.publish_reports(spark, tables_dir, work_path(spark, "published"))
+
+
+def top_doses_per_100(spark: SparkSession, tables_dir: str) -> DataFrame:
+    params = tables.read_params(spark, tables_dir)
+    return vaccination.top_doses_per_100(_cases(spark, tables_dir), _vax(spark, tables_dir), params.min_population)
+
+
+def dose_threshold_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vaccination.dose_threshold_pace(_cases(spark, tables_dir), _vax(spark, tables_dir))

@@ -87,3 +87,12 @@ def test_regression_matches_least_squares(spark):
     assert abs(east["r_squared"] - r2) < 1e-9
     west = got["West"]
     assert (west["countries"], west["slope"], west["intercept"], west["r_squared"]) == (1, None, None, None)
+
+
+def test_top_doses_and_threshold_pace(spark):
+    cases, vax = _tables(spark)
+    top = vaccination.top_doses_per_100(cases, vax, 100_000).collect()
+    assert [(r["location"], r["last_date"].day, r["rolling_doses"], r["doses_per_100"]) for r in top] == [("A", 5, 99995, D("100.00"))]
+    assert vaccination.top_doses_per_100(cases, vax, 100_001).count() == 0
+    pace = vaccination.dose_threshold_pace(cases, vax).first()
+    assert (pace["start_date"].day, pace["days_to_50"], pace["days_to_100"]) == (2, 0, 3)
