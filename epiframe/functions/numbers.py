@@ -18,6 +18,9 @@ NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # trailing line break; "\z" anchors at the very end of the text.
 JVM_NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
+# A calendar day written as yyyy-MM-dd.
+ISO_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+
 _INF = float("inf")
 
 
@@ -47,10 +50,12 @@ def typed_date(c: Column | str) -> Column:
     """First ten characters of the trimmed date text as an ISO date; anything else fails the job.
 
     '2021-03-02' and '2021-03-02 00:00:00' give the same day.  NULL stays NULL.
+    The shape is checked with a pattern, so the cast only has to reject
+    impossible days such as '2021-02-30'.
     """
     raw = _col(c).cast("string")
     head = F.substring(F.trim(raw), 1, 10)
-    parsed = F.try_to_date(head, "yyyy-MM-dd")
+    parsed = F.when(head.rlike(ISO_DAY_PATTERN), head.try_cast("date"))
     return F.when(
         raw.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit("unparsable report date: "), raw)).cast("date"),
