@@ -44,30 +44,50 @@ def aggregate_entities(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("continent").isNull()).select("location").distinct().orderBy("location")
 
 
-def unparsable_values(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per (column_name, raw_value) of present texts that do not type as numbers.
-
-    Only offending cells are exploded, so the work after the scan is
-    proportional to the junk, not to rows times columns.
-    """
+def _bad_cells(columns: Sequence[str]) -> Column:
+    """Array of (column_name, raw_value) for the present texts that do not type as numbers."""
     cells = F.array(
-        *[F.when(is_unparsable(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))) for c in columns]
+        *[
+            F.when(is_unparsable(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
+            for c in columns
+        ]
     )
-    bad = raw.select("location", F.explode(F.filter(cells, lambda x: x.isNotNull())).alias("cell"))
+    return F.filter(cells, lambda x: x.isNotNull())
+
+
+def flag_unparsable(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Raw rows holding at least one unparsable number text, verbatim, with their bad cells.
+
+    This is what a quarantine table stores: the offending rows as received,
+    plus ``bad_cells`` naming each offending column and its text.
+    """
+    flagged = raw.withColumn("bad_cells", _bad_cells(columns))
+    return flagged.where(F.size("bad_cells") > 0)
+
+
+def unparsable_counts(flagged: DataFrame) -> DataFrame:
+    """Per (column_name, raw_value): rows holding that text in that column, and distinct locations."""
+    cells = flagged.select("location", F.explode("bad_cells").alias("cell"))
     return (
-        bad.select("cell.column_name", "cell.raw_value", "location")
+        cells.select("cell.column_name", "cell.raw_value", "location")
         .groupBy("column_name", "raw_value")
         .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("location").alias("locations"))
         .orderBy("column_name", F.col("occurrences").desc(), "raw_value")
     )
 
 
+def unparsable_values(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per (column_name, raw_value) of present texts that do not type as numbers.
+
+    Only offending cells are exploded, so the work after the scan is
+    proportional to the junk, not to rows times columns.
+    """
+    return unparsable_counts(flag_unparsable(raw, columns))
+
+
 def rows_with_unparsable(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Raw rows holding at least one unparsable number text, verbatim."""
-    cond: Column = F.lit(False)
-    for c in columns:
-        cond = cond | is_unparsable(c)
-    return raw.where(cond)
+    return flag_unparsable(raw, columns).drop("bad_cells")
 
 
 def delay_days(date_col: Column, release_col: Column) -> Column:

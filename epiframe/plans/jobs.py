@@ -63,9 +63,13 @@ def vaccination_aggregate_entities(spark: SparkSession, tables_dir: str) -> Data
 
 
 def _quarantine(spark: SparkSession, raw: DataFrame, columns, name: str) -> DataFrame:
-    """Store offending raw rows in a quarantine table, then count junk per column and text."""
-    replace_table(profiling.rows_with_unparsable(raw, columns), work_path(spark, "quarantine", name))
-    return profiling.unparsable_values(raw, columns)
+    """Store offending raw rows in a quarantine table, then count junk per column and text.
+
+    The counts read the stored quarantine (offending rows only), so the raw
+    table is scanned and typed once.
+    """
+    stored = replace_table(profiling.flag_unparsable(raw, columns), work_path(spark, "quarantine", name))
+    return profiling.unparsable_counts(stored)
 
 
 def quarantine_unparsable_values(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,6 +59,42 @@ def build_reports(
         "continent_rollout": vaccination.continent_rollout(cases, vax),
         "global_daily_doses": vaccination.global_daily_doses(vax),
         "case_forecast": forecasting.case_forecast(cases),
+        "daily_count_anomalies": forecasting.daily_count_anomalies(cases),
+        "late_reports": profiling.late_reports(raw_cases),
+        "iso_code_conflicts": profiling.iso_code_conflicts(raw_cases),
+        "conflicting_duplicates": profiling.conflicting_duplicates(raw_cases),
+        "continent_conflicts": totals.continent_conflicts(cases),
+        "population_conflicts": totals.population_conflicts(cases),
+        "first_reported_dates": totals.first_reported_dates(cases),
+        "cumulative_consistency": totals.cumulative_consistency(cases),
+        "monthly_country_summary": totals.monthly_country_summary(cases),
+        "top_deaths_per_million_by_continent": totals.top_deaths_per_million_by_continent(cases, floor),
+        "continent_daily_trend": series.continent_daily_trend(cases),
+        "country_daily_trend": series.country_daily_trend(cases),
+        "wave_peaks_deaths_all": series.wave_peaks(cases, None, "new_deaths_smoothed"),
+        "wave_segmentation": series.wave_segmentation(cases),
+        "series_gaps": series.series_gaps(cases),
+        "downward_revisions": series.downward_revisions(cases),
+        "negative_corrections": series.negative_corrections(cases),
+        "smoothing_check": series.smoothing_check(cases),
+        "per_million_check": series.per_million_check(cases),
+        "reporting_spikes": series.reporting_spikes(cases),
+        "weekday_reporting_profile": series.weekday_reporting_profile(cases),
+        "stale_locations": series.stale_locations(cases),
+        "best_death_lag": series.best_death_lag(cases),
+        "vaccination_outcomes": vaccination.vaccination_outcomes(cases, vax),
+        "unmatched_panel_days": vaccination.unmatched_panel_days(cases, vax),
+        "vaccination_consistency_check": vaccination.vaccination_consistency_check(vax),
+        "vaccination_outcome_regression": vaccination.vaccination_outcome_regression(cases, vax),
+        "top_doses_per_100": vaccination.top_doses_per_100(cases, vax, floor),
+        "dose_threshold_pace": vaccination.dose_threshold_pace(cases, vax),
+        "approx_distinct_locations": approx.approx_distinct_locations(raw_cases),
+        "approx_daily_reporting_locations": approx.approx_daily_reporting_locations(raw_cases),
+        "approx_heavy_reporters": approx.approx_heavy_reporters(raw_cases),
+        "approx_release_delay_quantiles": approx.approx_release_delay_quantiles(raw_cases),
+        "approx_deaths_per_million_quantiles": approx.approx_deaths_per_million_quantiles(
+            totals.country_scorecard(cases)
+        ),
     }
 
 
