@@ -2,8 +2,9 @@
 
 Stored tables (clean panels, quarantines, stream state) live below the
 shared folder the cluster names in ``spark.checkpoint.dir``, so that every
-executor and a restarted job see the same files.  Only when the session has
-no such folder (a local run or a test) does the job create one of its own.
+executor and a restarted job see the same files.  Only a local session
+without such a folder (a test or a laptop run) gets a folder of its own; on a
+cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -26,8 +27,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir must name a shared folder: stored tables and stream state "
+            "have to be visible to every executor and survive a restarted driver"
+        )
     local = tempfile.mkdtemp(prefix="epiframe-")
-    _log.warning("spark.checkpoint.dir is not set; using the local folder %s", local)
+    _log.warning("spark.checkpoint.dir is not set; using the local folder %s for this local session", local)
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
 
