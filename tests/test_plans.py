@@ -58,8 +58,11 @@ def test_panel_windows_are_partitioned_by_location(spark, tables_dir, name):
 
 
 def test_focus_filter_reaches_the_scan(spark, tables_dir):
+    # Frames cached by other tests would replace the Parquet scans in the plan.
+    spark.catalog.clearCache()
     plan = _plan(jobs.vaccination_rollout(spark, tables_dir))
-    assert plan.count("EqualTo(location,") >= 2
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 2 and all("EqualTo(location," in s for s in scans), scans
 
 
 @pytest.fixture(scope="module")
