@@ -263,6 +263,26 @@ def monthly_country_summary(clean: DataFrame) -> DataFrame:
     )
 
 
+def weekly_country_summary(clean: DataFrame) -> DataFrame:
+    """Each country's series by ISO week (``week`` is its Monday): days, summed counts and maxima.
+
+    Weekly figures smooth the weekday reporting rhythm that daily counts carry.
+    """
+    return (
+        countries(clean)
+        .withColumn("week", F.to_date(F.date_trunc("week", "date")))
+        .groupBy("location", "week")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.sum("new_cases").alias("new_cases"),
+            F.sum("new_deaths").alias("new_deaths"),
+            F.max("total_cases").alias("total_cases"),
+            F.max("total_deaths").alias("total_deaths"),
+        )
+        .orderBy("location", "week")
+    )
+
+
 def continent_conflicts(clean: DataFrame) -> DataFrame:
     """Locations filed under two or more distinct continents in the clean table."""
     per = countries(clean).groupBy("location", "continent").agg(F.count(F.lit(1)).alias("n"))

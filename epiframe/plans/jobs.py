@@ -175,6 +175,10 @@ def monthly_country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.monthly_country_summary(_cases(spark, tables_dir))
 
 
+def weekly_country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals.weekly_country_summary(_cases(spark, tables_dir))
+
+
 def continent_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.continent_conflicts(_cases(spark, tables_dir))
 

@@ -68,6 +68,7 @@ def build_reports(
         "first_reported_dates": totals.first_reported_dates(cases),
         "cumulative_consistency": totals.cumulative_consistency(cases),
         "monthly_country_summary": totals.monthly_country_summary(cases),
+        "weekly_country_summary": totals.weekly_country_summary(cases),
         "top_deaths_per_million_by_continent": totals.top_deaths_per_million_by_continent(cases, floor),
         "continent_daily_trend": series.continent_daily_trend(cases),
         "country_daily_trend": series.country_daily_trend(cases),

@@ -82,3 +82,19 @@ def test_rankings_and_checks(clean):
     assert by_cont == [("East", "A", 1), ("West", "C", 1)]
     first = {r["location"]: (r["first_case_date"], r["first_death_date"]) for r in totals.first_reported_dates(clean).collect()}
     assert str(first["A"][0]) == day(1) and first["B"] == (None, None)
+
+
+def test_weekly_country_summary_spans_year_end(spark):
+    # 2020-12-28 is a Monday; its ISO week runs into 2021, the next one starts 2021-01-04.
+    rows = [
+        {"continent": "East", "location": "A", "date": "2020-12-31", "total_cases": "10", "new_cases": "4"},
+        {"continent": "East", "location": "A", "date": "2021-01-03", "total_cases": "8", "new_cases": "-2"},
+        {"continent": "East", "location": "A", "date": "2021-01-04", "total_cases": "12"},
+        {"continent": None, "location": "World", "date": "2021-01-03", "total_cases": "99", "new_cases": "9"},
+    ]
+    clean = cleaning.clean_cases(raw_cases(spark, rows))
+    out = [tuple(r) for r in totals.weekly_country_summary(clean).collect()]
+    assert [(r[0], str(r[1]), r[2], r[3], r[5]) for r in out] == [
+        ("A", "2020-12-28", 2, 2, 10),
+        ("A", "2021-01-04", 1, None, 12),
+    ]
