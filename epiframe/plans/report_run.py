@@ -10,6 +10,7 @@ versions on rerun.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ from epiframe.sources.store import replace_table
 
 ReportBuilder = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Reports submitted to the scheduler at once.  Most reports are small jobs
+# over the stored clean tables; running a few side by side keeps the
+# executors busy through each job's short final stages.
+CONCURRENT_REPORTS = 4
+
 
 def build_reports(
     raw_cases: DataFrame, raw_vax: DataFrame, cases: DataFrame, vax: DataFrame, params: RunParams
@@ -99,6 +105,18 @@ def build_reports(
     }
 
 
+def _run_all(reports: dict[str, DataFrame], action, workers: int = CONCURRENT_REPORTS) -> list:
+    """Run ``action(name, df)`` for every report, a few Spark jobs at a time, in report order.
+
+    Each report is an independent Spark job; the scheduler runs jobs submitted
+    from several threads side by side.  Only the small per-report results come
+    back to the driver.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(action, name, df) for name, df in reports.items()]
+        return [f.result() for f in futures]
+
+
 def clean_once(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Raw tables and the clean tables written once below ``out_dir`` (replacing earlier runs)."""
     raw_cases = tables.read_case_reports(spark, tables_dir)
@@ -117,7 +135,7 @@ def full_report_run(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
     params = tables.read_params(spark, tables_dir)
     raw_cases, raw_vax, cases, vax = clean_once(spark, tables_dir, out_dir)
     reports = build_reports(raw_cases, raw_vax, cases, vax, params)
-    counts = [(name, int(df.count())) for name, df in reports.items()]
+    counts = _run_all(reports, lambda name, df: (name, int(df.count())))
     return spark.createDataFrame(counts, "report string, rows long")
 
 
@@ -128,11 +146,12 @@ def publish_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
     """
     params = tables.read_params(spark, tables_dir)
     raw_cases, raw_vax, cases, vax = clean_once(spark, tables_dir, out_dir)
-    published = []
-    for name, df in build_reports(raw_cases, raw_vax, cases, vax, params).items():
+
+    def publish(name: str, df: DataFrame) -> tuple[str, str, int]:
         path = f"{out_dir}/reports/{name}"
-        stored = replace_table(df, path)
-        published.append((name, path, int(stored.count())))
+        return name, path, int(replace_table(df, path).count())
+
+    published = _run_all(build_reports(raw_cases, raw_vax, cases, vax, params), publish)
     return spark.createDataFrame(published, "report string, path string, rows long").select(
         "report", "path", "rows", F.lit(params.focus_country).alias("focus_country")
     )
