@@ -10,10 +10,10 @@ cluster the setting is required.
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _log = logging.getLogger(__name__)
 
@@ -45,17 +45,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run of a job below the checkpoint folder."""
-    base = work_path(spark, name)
-    if base.startswith("file:"):
-        local = base[len("file:"):]
-    elif "://" in base:
-        local = None
-    else:
-        local = base
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix="run-", dir=local)
-    import uuid
-
-    return f"{base}/run-{uuid.uuid4().hex}"
+    """The path of a new folder for one run of a job; Spark's writers create it where the path says."""
+    return work_path(spark, name, f"run-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write an intermediate table below a run's folder and read it back.
+
+    Later steps start from the files, which outlive lost executors, instead of
+    repeating the work that led to them.
+    """
+    path = f"{folder}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
