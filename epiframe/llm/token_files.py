@@ -15,8 +15,11 @@ Document k's ids start at bit ``ends[k - 1] * bits``, so any document can be rea
 
 from __future__ import annotations
 
+import functools
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,8 +38,9 @@ NO_ID = -(1 << 63)
 BLOCK_IDS = 1 << 19
 BLOCKS_PER_FILE = 16
 END_ID = 2
-#: Encoded words that a worker remembers; beyond it starts afresh.
-WORD_CACHE = 600_000
+#: Encoded parts of texts that a Python worker remembers; later ones are encoded each time.
+KNOWN_PARTS = 500_000
+_BORDER = re.compile(r"(?<=[a-zA-Zà-öø-ÿß])(?=[.,*%&$#!])")
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -81,31 +85,31 @@ def blocks(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, int, memory
         at += size + 1
 
 
+@functools.cache
 def word_encoder(tokenizer_path: str) -> Callable[[str], np.ndarray]:
-    """Encode texts with a tokenizer that never joins text across blanks and drops them.
+    """Encode texts with a tokenizer that drops blanks and never joins across them, nor a letter with punctuation.
 
-    Words between spaces and newlines are then encoded one by one with the same result, and repeated words only once.
+    The parts of a text between such borders are then encoded one by one with the same result, and frequent
+    ones only once.  The encoder and what it remembers serve all tasks of a Python worker.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
     known: dict[str, bytes] = {}
 
     def encode(text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > WORD_CACHE:
-                known.clear()
-                new = list(set(words))
-            for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(encoding.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+        parts = _BORDER.sub(" ", text).replace("\n", " ").split(" ")
+        found = list(map(known.get, parts))
+        if None in found:
+            new = list({part for part, ids in zip(parts, found, strict=True) if ids is None})
+            encodings = tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            fresh = {part: array("I", e.ids).tobytes() for part, e in zip(new, encodings, strict=True)}
+            if len(known) < KNOWN_PARTS:
+                known.update(fresh)
+            found = [fresh[part] if ids is None else ids for part, ids in zip(parts, found, strict=True)]
+        return np.frombuffer(b"".join(found), np.uint32)
 
     return encode
 
 
-_encoders: dict[str, Callable[[str], np.ndarray]] = {}
-
-
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID) -> None:
     """Write the ids of every ``text``, each followed by ``end_id``, in ascending order of ``doc_id``.
 
@@ -115,9 +119,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     end = np.array([end_id], "<u4")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_path not in _encoders:
-            _encoders[tokenizer_path] = word_encoder(tokenizer_path)
-        encode, names, ids, held = _encoders[tokenizer_path], [], [], 0
+        encode, names, ids, held = word_encoder(tokenizer_path), [], [], 0
         for batch in batches:
             for name, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
                 names.append(name.as_py())
