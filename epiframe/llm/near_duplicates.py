@@ -192,10 +192,11 @@ def near_duplicate_classes(
 def without_near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, its columns unchanged.
 
-    Of rows that repeat a doc_id, or have none, one row per text stays.
+    Of rows that repeat a doc_id one row per text stays, and so it does of rows without an id unless all of them are copies
+    of documents with one.
     """
     classes = stored(near_duplicate_classes(docs, folder, shingle_words, percent), folder, "verdicts")
-    repeated = classes.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("kept").alias("kept")).where("NOT kept OR rows > 1")
+    repeated = classes.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("kept").alias("kept")).where("NOT kept OR rows > 1")
     repeated = stored(repeated.select(F.col("doc_id").alias("_id"), "kept"), folder, "dropped-or-repeated")
     key = F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))
     once = docs.join(repeated, key, "left_anti")

@@ -192,10 +192,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         )
         for batch in batches:
             for content in batch.column("content"):
+                rows, held = [], 0
                 for r in archive_records(content.as_py()):
-                    if r["warc-type"] not in ("response", "revisit", "continuation"):
-                        continue
-                    yield pa.RecordBatch.from_pylist([_row(r)], schema)
+                    if r["warc-type"] in ("response", "revisit", "continuation"):
+                        rows.append(_row(r))
+                        held += len(r["block"])
+                    if held >= GROUP_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, held = [], 0
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
