@@ -36,8 +36,12 @@ def lenient_double(c: Column | str) -> Column:
 
 
 def lenient_long(c: Column | str) -> Column:
-    """lenient_double truncated toward zero to a bigint, so '123.0' and '2.7' give 123 and 2."""
-    return lenient_double(c).cast("long")
+    """A number truncated toward zero to a bigint, so '123.0' and '2.7' give 123 and 2.
+
+    Whole numbers keep every digit; a number beyond the bigint range is NULL.
+    """
+    text = F.trim(_col(c).cast("string"))
+    return F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("long")).otherwise(lenient_double(c).try_cast("long"))
 
 
 def is_unparsable(c: Column | str) -> Column:

@@ -27,7 +27,7 @@ def scaled_rate(numerator: Column | str, denominator: Column | str, scale: int,
     """``scale * numerator / denominator`` as DECIMAL(precision, 2).
 
     NULL when either side is NULL or the denominator is 0.  A value too large
-    for the type fails, as a decimal overflow should.
+    for the type is NULL too: one odd population costs one rate, not the report.
     """
     n = _col(numerator).cast(_WIDE)
     d = _col(denominator).cast(_WIDE)
@@ -38,7 +38,7 @@ def scaled_rate(numerator: Column | str, denominator: Column | str, scale: int,
     guess = F.floor(top / bottom).cast(_WIDE)
     magnitude = F.when(guess * bottom > top, guess - F.lit(Decimal(1))).otherwise(guess).cast(_WIDE)
     sign = F.signum(n) * F.signum(d)
-    value = (F.when(sign < 0, -magnitude).otherwise(magnitude) * F.lit(Decimal("0.01"))).cast(
+    value = (F.when(sign < 0, -magnitude).otherwise(magnitude) * F.lit(Decimal("0.01"))).try_cast(
         DecimalType(precision, 2)
     )
     return F.when(d != 0, value)

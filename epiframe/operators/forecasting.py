@@ -1,7 +1,7 @@
 """Short-term forecasts and anomaly scores along each country's series.
 
 Both stay in window functions and grouped aggregates: a per-location trend is
-fitted by least squares over the trailing rows of the series, and a day's
+fitted by least squares over the series, recent rows counting most, and a day's
 count is scored against the mean and spread of the rows before it.
 """
 
@@ -19,36 +19,35 @@ def by_location() -> Window:
     return Window.partitionBy("location").orderBy("date")
 
 
-def case_forecast(clean: DataFrame, horizon: int = 14, fit_rows: int = 28) -> DataFrame:
+def case_forecast(clean: DataFrame, horizon: int = 14, half_life_days: float = 14.0) -> DataFrame:
     """Forecast each country's smoothed daily cases for the ``horizon`` days after its last report.
 
-    Fits ``log1p(value) = a + b * day`` by least squares over the last
-    ``fit_rows`` rows of the series of non-NULL, non-negative smoothed cases
-    (the whole series when shorter), then projects the trend forward.  A
-    series with a single row, or fitted on one day, is held flat.
+    Fits ``log1p(value) = a + b * day`` by weighted least squares over the whole series of non-NULL,
+    non-negative smoothed cases; a row's weight halves with every ``half_life_days`` before the last
+    report.  The trend is then projected forward; a series of a single day is held flat.
     """
     series = countries(clean).where(F.col("new_cases_smoothed").isNotNull() & (F.col("new_cases_smoothed") >= 0))
-    last_first = Window.partitionBy("location").orderBy(F.col("date").desc())
-    recent = series.select(
+    # Days count back from the last report, which keeps the sums small and exact.
+    dated = series.select(
         "location",
         "date",
         F.log1p("new_cases_smoothed").alias("y"),
-        F.unix_date("date").cast("double").alias("t"),
-        F.row_number().over(last_first).alias("_back"),
-    ).where(F.col("_back") <= fit_rows)
-    fit = recent.groupBy("location").agg(
+        F.datediff("date", F.max("date").over(Window.partitionBy("location"))).cast("double").alias("x"),
+    ).withColumn("w", F.pow(F.lit(2.0), F.col("x") / F.lit(half_life_days)))
+    w, x, y = F.col("w"), F.col("x"), F.col("y")
+    sums = dated.groupBy("location").agg(
         F.max("date").alias("base_date"),
         F.count(F.lit(1)).alias("fit_rows"),
-        F.regr_slope("y", "t").alias("slope"),
-        F.regr_intercept("y", "t").alias("intercept"),
-        F.avg("y").alias("mean_y"),
-        F.max_by("y", "date").alias("last_y"),
+        F.sum(w).alias("w"),
+        F.sum(w * x).alias("wx"),
+        F.sum(w * y).alias("wy"),
+        F.sum(w * x * x).alias("wxx"),
+        F.sum(w * x * y).alias("wxy"),
     )
+    slope = F.when(F.col("fit_rows") > 1, (w * F.col("wxy") - F.col("wx") * F.col("wy")) / (w * F.col("wxx") - F.col("wx") * F.col("wx")))
+    fit = sums.withColumn("slope", F.coalesce(slope, F.lit(0.0))).withColumn("level", (F.col("wy") - F.col("slope") * F.col("wx")) / w)
     steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
-    t = (F.unix_date("base_date") + F.col("horizon")).cast("double")
-    trend = F.when(F.col("slope").isNotNull() & ~F.isnan("slope"), F.col("intercept") + F.col("slope") * t).otherwise(
-        F.col("last_y")
-    )
+    trend = F.col("level") + F.col("slope") * F.col("horizon")
     return steps.select(
         "location",
         "base_date",
@@ -63,8 +62,8 @@ def daily_count_anomalies(clean: DataFrame, baseline_rows: int = 28, threshold:
     """Score each country-day's new cases and deaths against the preceding ``baseline_rows`` rows.
 
     The score is the z-score against the mean and population standard
-    deviation of the non-NULL counts among those rows; a flat baseline scores
-    0 for an equal count and NULL otherwise.  ``is_anomaly`` flags a score of
+    deviation of the non-NULL counts among those rows.  The deviation counts as at least the square
+    root of the mean, and as at least 1, as small counts vary by chance; so a jump after a flat stretch scores high.  ``is_anomaly`` flags a score of
     at least ``threshold`` in absolute value for either count.
     """
     prior = by_location().rowsBetween(-baseline_rows, -1)
@@ -72,8 +71,7 @@ def daily_count_anomalies(clean: DataFrame, baseline_rows: int = 28, threshold:
     def z(c: str) -> F.Column:
         mean = F.avg(F.col(c).cast("double")).over(prior)
         sd = F.stddev_pop(F.col(c).cast("double")).over(prior)
-        diff = F.col(c).cast("double") - mean
-        return F.when(sd > 0, diff / sd).when((sd == 0) & (diff == 0), F.lit(0.0))
+        return (F.col(c).cast("double") - mean) / F.greatest(sd, F.sqrt(F.greatest(mean, F.lit(1.0))))
 
     scored = countries(clean).select(
         "location",

@@ -13,6 +13,17 @@ from importlib import resources
 
 _PREFIX = "clean_panels"
 
+#: Jobs that keep a report current, by the report whose statement holds for them too.
+SAME_RESULT = {
+    "merge_case_batches": "clean_cases",
+    "stream_clean_cases": "clean_cases",
+    "merge_vaccination_batches": "clean_vaccinations",
+    "stream_clean_vaccinations": "clean_vaccinations",
+    "stream_country_scorecard": "country_scorecard",
+    "stream_global_daily_trend": "global_daily_trend",
+    "stream_vaccination_rollout": "vaccination_rollout_all",
+}
+
 
 def _read(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
@@ -22,9 +33,9 @@ def report_names() -> list[str]:
     """Names of the reports that have reference SQL."""
     files = resources.files(__name__).iterdir()
     names = sorted(f.name[:-4] for f in files if f.name.endswith(".sql"))
-    return [n for n in names if n != _PREFIX]
+    return sorted([n for n in names if n != _PREFIX] + list(SAME_RESULT))
 
 
 def reference_sql(name: str) -> str:
     """The complete statement for one report: cleaning prefix followed by the report body."""
-    return _read(_PREFIX) + _read(name)
+    return _read(_PREFIX) + _read(SAME_RESULT.get(name, name))

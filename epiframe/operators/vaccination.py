@@ -211,20 +211,21 @@ def vaccination_outcome_regression(cases: DataFrame, vax: DataFrame) -> DataFram
 def top_doses_per_100(cases: DataFrame, vax: DataFrame, min_population: int = 1_000_000, k: int = 15) -> DataFrame:
     """The k countries with most doses per 100 people at their last joined day, above the floor.
 
-    The last day per location comes from a grouped ``max_by`` (one row per
-    location), so no window is needed; ties go to the location name.
+    A country's population is its greatest reported one, for the floor and for the rate, as in the other
+    rankings.  Ties go to the location name.
     """
     rolled = with_rolling_doses(joined_panel(cases, vax))
     last = rolled.groupBy("location").agg(
-        F.max_by(F.struct("continent", "date", "population", "rolling_doses", "doses_per_100"), "date").alias("l")
+        F.max_by(F.struct("continent", "date", "rolling_doses"), "date").alias("l"),
+        F.max("population").alias("population"),
     )
     out = last.select(
         "location",
         F.col("l.continent").alias("continent"),
         F.col("l.date").alias("last_date"),
-        F.col("l.population").alias("population"),
+        "population",
         F.col("l.rolling_doses").alias("rolling_doses"),
-        F.col("l.doses_per_100").alias("doses_per_100"),
+        scaled_rate("l.rolling_doses", "population", 100, 10).alias("doses_per_100"),
     ).where(F.col("population") >= F.lit(min_population))
     return out.orderBy(F.col("doses_per_100").desc_nulls_last(), "location").limit(k)
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from epiframe.operators import cleaning, totals
 
+#: The moment as of which earlier states are shown unless another is given.
+DEFAULT_CUTOFF = "2022-07-01 00:00:00"
 _VALUES = ("population", "total_cases", "total_deaths")
 
 

@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.operators import approx, cleaning, forecasting, profiling, series, totals, vaccination
+from epiframe.plans.history import DEFAULT_CUTOFF
 from epiframe.schema import CASE_MEASURES, VAX_MEASURES
 from epiframe.sources import tables
 from epiframe.sources.store import replace_table
 from epiframe.sources.workspace import work_path
 
-DEFAULT_CUTOFF = "2022-07-01 00:00:00"
-
 
 def _cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_cases(tables.read_case_reports(spark, tables_dir))

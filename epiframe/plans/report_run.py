@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.operators import approx, cleaning, forecasting, profiling, series, totals, vaccination
+from epiframe.plans.history import DEFAULT_CUTOFF, scorecard_restatements
 from epiframe.schema import CASE_MEASURES, VAX_MEASURES, RunParams
 from epiframe.sources import tables
 from epiframe.sources.store import replace_table
@@ -95,6 +96,7 @@ def build_reports(
         "vaccination_outcome_regression": vaccination.vaccination_outcome_regression(cases, vax),
         "top_doses_per_100": vaccination.top_doses_per_100(cases, vax, floor),
         "dose_threshold_pace": vaccination.dose_threshold_pace(cases, vax),
+        "scorecard_restatements": scorecard_restatements(raw_cases, DEFAULT_CUTOFF),
         "approx_distinct_locations": approx.approx_distinct_locations(raw_cases),
         "approx_daily_reporting_locations": approx.approx_daily_reporting_locations(raw_cases),
         "approx_heavy_reporters": approx.approx_heavy_reporters(raw_cases),
@@ -127,16 +129,8 @@ def clean_once(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[Data
 
 
 def full_report_run(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Run every report over one cleaning and return a summary: report name and row count.
-
-    Each report is computed once; its row count is gathered by a job per
-    report, and only the counts (one row per report) reach the driver.
-    """
-    params = tables.read_params(spark, tables_dir)
-    raw_cases, raw_vax, cases, vax = clean_once(spark, tables_dir, out_dir)
-    reports = build_reports(raw_cases, raw_vax, cases, vax, params)
-    counts = _run_all(reports, lambda name, df: (name, int(df.count())))
-    return spark.createDataFrame(counts, "report string, rows long")
+    """Compute and store every report over one cleaning; returns a summary: report name and row count."""
+    return publish_reports(spark, tables_dir, out_dir).select("report", "rows")
 
 
 def publish_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ from epiframe.schema import CASES, VACCINATIONS, PanelSpec
 from epiframe.sources.store import replace_table
 
 
+#: Files whose header lines are read at the same time.
+HEADER_READERS = 16
+
+
 class MissingColumnError(ValueError):
     """A report file lacks a required column."""
 
@@ -62,8 +67,10 @@ def read_report_files(
     An empty field becomes NULL; a file missing a required column fails the job.
     """
     layouts: dict[str, list[str]] = defaultdict(list)
-    for f in _files(spark, paths):
-        layouts[_header(spark, f)].append(f)
+    files = _files(spark, paths)
+    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
+        for f, header in zip(files, pool.map(lambda f: _header(spark, f), files), strict=True):
+            layouts[header].append(f)
     parts: list[DataFrame] = []
     for header, group in sorted(layouts.items()):
         df = (
@@ -72,6 +79,7 @@ def read_report_files(
             .option("inferSchema", False)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("escape", '"')
             .option("mode", "FAILFAST")
             .csv(group)
         )

@@ -129,13 +129,19 @@ def trend_from_daily(daily: DataFrame, window: int = 7) -> DataFrame:
     return series.with_moving_average(daily, window).orderBy("date")
 
 
-def running_max_date(state: VersionedTable) -> object:
-    """The greatest typed date seen by earlier batches (a single stored value)."""
-    rows = state.read().limit(1).collect()
-    return rows[0]["max_date"] if rows else None
+WATERMARK_SCHEMA = T.StructType(
+    [
+        T.StructField("max_date", T.DateType()),
+        T.StructField("last_release", T.TimestampType()),
+        T.StructField("date_before_last", T.DateType()),
+    ]
+)
 
 
-WATERMARK_SCHEMA = T.StructType([T.StructField("max_date", T.DateType())])
+def progress(state: VersionedTable) -> tuple:
+    """Greatest date of earlier batches, their last release, and the greatest date before that release."""
+    row = state.read().first()
+    return tuple(row) if row else (None, None, None)
 
 
 def by_hour() -> Window:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from epiframe.functions import typed_date
 from epiframe.plans.merge import BATCH, merge_batches, open_store, stored_clean
@@ -66,23 +67,32 @@ def _run(stream: DataFrame, handler, checkpoint: str, continuous: bool = False):
 def _clean_stream(spark, source_dir, work_dir, spec, name, derived_tables=(), continuous=False):
     store = open_store(spark, f"{work_dir}/clean_{name}", spec)
     handler = CleanUpsert(name, spec, store, list(derived_tables))
-    _run(report_stream(spark, source_dir, spec), handler, f"{work_dir}/checkpoint_{name}", continuous)
-    return store
+    return store, _run(report_stream(spark, source_dir, spec), handler, f"{work_dir}/checkpoint_{name}", continuous)
 
 
-def stream_clean_cases(spark: SparkSession, source_dir: str, work_dir: str, continuous: bool = False) -> DataFrame:
-    """Keep the clean cases table current from arriving case report files; returns the stored table."""
-    return stored_clean(_clean_stream(spark, source_dir, work_dir, CASES, "cases", continuous=continuous), CASES)
+def stream_clean_cases(
+    spark: SparkSession, source_dir: str, work_dir: str, continuous: bool = False
+) -> DataFrame | StreamingQuery:
+    """Keep the clean cases table current from arriving case report files.
+
+    Returns the stored table once all files are in, or the running query if ``continuous``.
+    """
+    store, query = _clean_stream(spark, source_dir, f"{work_dir}/clean_cases", CASES, "cases", continuous=continuous)
+    return query if continuous else stored_clean(store, CASES)
 
 
-def stream_clean_vaccinations(spark: SparkSession, source_dir: str, work_dir: str, continuous: bool = False) -> DataFrame:
-    """Keep the clean vaccinations table current from arriving vaccination report files."""
-    store = _clean_stream(spark, source_dir, work_dir, VACCINATIONS, "vaccinations", continuous=continuous)
-    return stored_clean(store, VACCINATIONS)
+def stream_clean_vaccinations(
+    spark: SparkSession, source_dir: str, work_dir: str, continuous: bool = False
+) -> DataFrame | StreamingQuery:
+    """Keep the clean vaccinations table current, as ``stream_clean_cases`` does for cases."""
+    folder = f"{work_dir}/clean_vaccinations"
+    store, query = _clean_stream(spark, source_dir, folder, VACCINATIONS, "vaccinations", continuous=continuous)
+    return query if continuous else stored_clean(store, VACCINATIONS)
 
 
 def stream_country_scorecard(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Keep every country's scorecard current; each batch recomputes only the locations it touched."""
+    work_dir = f"{work_dir}/country_scorecard"  # jobs that share a work folder keep their own progress
     cases = open_store(spark, f"{work_dir}/clean_cases", CASES)
     card = derived.scorecard_table(spark, f"{work_dir}/scorecard", cases)
     _clean_stream(spark, source_dir, work_dir, CASES, "cases", [card])
@@ -91,6 +101,7 @@ def stream_country_scorecard(spark: SparkSession, source_dir: str, work_dir: str
 
 def stream_global_daily_trend(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
     """Keep the world daily trend current; each batch recomputes the sums of the days it touched."""
+    work_dir = f"{work_dir}/global_daily_trend"  # jobs that share a work folder keep their own progress
     cases = open_store(spark, f"{work_dir}/clean_cases", CASES)
     daily = derived.daily_sums_table(spark, f"{work_dir}/daily_sums", cases)
     _clean_stream(spark, source_dir, work_dir, CASES, "cases", [daily])
@@ -130,13 +141,13 @@ def stream_vaccination_rollout(spark: SparkSession, case_dir: str, vax_dir: str,
     A late row changes every later running total of its location, so each
     batch recomputes the whole series of the locations it touched.
     """
-    rollout, _ = _rollout_streams(spark, case_dir, vax_dir, work_dir, with_alerts=False)
+    rollout, _ = _rollout_streams(spark, case_dir, vax_dir, f"{work_dir}/vaccination_rollout", with_alerts=False)
     return rollout.read()
 
 
 def stream_threshold_alerts(spark: SparkSession, case_dir: str, vax_dir: str, work_dir: str) -> DataFrame:
     """One alert per (location, threshold) reached; late rows correct an alert instead of repeating it."""
-    _, alerts = _rollout_streams(spark, case_dir, vax_dir, work_dir, with_alerts=True)
+    _, alerts = _rollout_streams(spark, case_dir, vax_dir, f"{work_dir}/threshold_alerts", with_alerts=True)
     return alerts.read().orderBy("location", "threshold")
 
 
@@ -159,7 +170,7 @@ class LateQuarantine:
         if bid in self.state.applied_batches():
             return
         spark = batch.sparkSession
-        prev = derived.running_max_date(self.state)
+        prev, last_release, before_last = derived.progress(self.state)
         rows = batch.select("location", typed_date("date").alias("date"), "release_ts").persist()
         hour = F.floor(F.unix_seconds("release_ts") / F.lit(3600))
         per_ts = rows.groupBy("release_ts").agg(F.max("date").alias("d")).withColumn("bucket", hour)
@@ -168,27 +179,38 @@ class LateQuarantine:
         within = Window.partitionBy("bucket").orderBy(F.unix_micros("release_ts")).rangeBetween(
             Window.unboundedPreceding, -1
         )
+        # Rows of the release that the last batch ended with don't count its own dates.
+        same = F.col("release_ts") == F.lit(last_release).cast("timestamp")
+        earlier = F.when(same, F.lit(before_last).cast("date")).otherwise(F.lit(prev).cast("date"))
         marks = per_ts.join(prior_buckets, "bucket").select(
-            "release_ts",
-            F.greatest(
-                F.lit(prev).cast("date"), F.col("before_hour"), F.max("d").over(within)
-            ).alias("watermark"),
+            "release_ts", F.greatest(earlier, F.col("before_hour"), F.max("d").over(within)).alias("watermark")
         )
         late = rows.join(marks, "release_ts").where(F.datediff("watermark", "date") > self.allowed)
         out = late.select("location", "date", "release_ts", F.datediff("watermark", "date").cast("int").alias("lag_days"))
         out.write.mode("overwrite").parquet(f"{self.work_dir}/quarantine/batch={batch_id}")
-        new_max = rows.agg(F.max("date").alias("m")).collect()[0]["m"]
-        if prev is not None and (new_max is None or prev > new_max):
-            new_max = prev
-        self.state.commit(spark.createDataFrame([(new_max,)], derived.WATERMARK_SCHEMA), [bid])
+        self._advance(rows, prev, last_release, before_last, bid)
         rows.unpersist()
 
+    def _advance(self, rows: DataFrame, prev, last_release, before_last, bid: str) -> None:
+        """Record the greatest date so far, the last release, and the greatest date before that release."""
+        newest = rows.agg(F.max("date").alias("date"), F.max("release_ts").alias("release")).first()
+        if newest["release"] is None:
+            state = (prev, last_release, before_last)
+        else:
+            release = max(r for r in (newest["release"], last_release) if r is not None)
+            inside = rows.where(F.col("release_ts") < F.lit(release)).agg(F.max("date")).first()[0]
+            known = before_last if release == last_release else prev
+            latest = [max((d for d in pair if d is not None), default=None) for pair in ((prev, newest["date"]), (known, inside))]
+            state = (latest[0], release, latest[1])
+        self.state.commit(rows.sparkSession.createDataFrame([state], derived.WATERMARK_SCHEMA), [bid])
+
 
 def stream_late_quarantine(spark: SparkSession, source_dir: str, work_dir: str, allowed_lateness: int = 30) -> DataFrame:
     """Divert case reports more than ``allowed_lateness`` days behind the watermark to a quarantine table."""
+    work_dir = f"{work_dir}/late_quarantine"
     handler = LateQuarantine(work_dir, spark, allowed_lateness)
-    _run(report_stream(spark, source_dir, CASES), handler, f"{work_dir}/checkpoint_quarantine")
-    try:
-        return spark.read.parquet(f"{work_dir}/quarantine").select("location", "date", "release_ts", "lag_days")
-    except Exception:
-        return spark.createDataFrame([], "location string, date date, release_ts timestamp, lag_days int")
+    _run(report_stream(spark, source_dir, CASES), handler, f"{work_dir}/checkpoint")
+    columns = "location string, date date, release_ts timestamp, lag_days int"
+    if not handler.state.applied_batches():
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(f"{work_dir}/quarantine")

@@ -76,7 +76,7 @@ def test_forecast_recovers_an_exponential_trend(spark):
     for r in a:
         i = 39 + r["horizon"]
         assert abs(r["forecast_new_cases_smoothed"] - math.expm1(0.5 + 0.1 * i)) < 1e-6 * math.expm1(0.5 + 0.1 * i)
-        assert r["fit_rows"] == 28
+        assert r["fit_rows"] == 40
     flat = [r for r in got if r["location"] == "Flat"]
     assert len(flat) == 14 and all(abs(r["forecast_new_cases_smoothed"] - 7) < 1e-9 for r in flat)
 
@@ -89,5 +89,23 @@ def test_anomaly_scores_against_trailing_rows(spark):
     prior = values[:-1]
     mean = sum(prior) / len(prior)
     sd = math.sqrt(sum((v - mean) ** 2 for v in prior) / len(prior))
-    assert abs(last["cases_score"] - (200 - mean) / sd) < 1e-9 and last["is_anomaly"]
+    assert abs(last["cases_score"] - (200 - mean) / max(sd, math.sqrt(mean))) < 1e-9 and last["is_anomaly"]
     assert got[0]["cases_score"] is None and not got[0]["is_anomaly"]
+
+
+def test_old_rows_count_for_the_forecast(spark):
+    def forecast(first):
+        values = [first] * 20 + [50.0] * 40
+        rows = [{"date": day(i + 1), "new_cases_smoothed": str(v)} for i, v in enumerate(values)]
+        return forecasting.case_forecast(cleaning.clean_cases(raw_cases(spark, rows))).first()["forecast_new_cases_smoothed"]
+
+    assert abs(forecast(50.0) - 50) < 1e-6
+    assert forecast(10.0) > 50.5
+
+
+def test_jump_after_a_flat_stretch_is_an_anomaly(spark):
+    values = [0] * 29 + [5000]
+    rows = [{"date": day(i + 1), "new_cases": str(v)} for i, v in enumerate(values)]
+    rows += [{"location": "Steady", "date": day(i + 1), "new_cases": str(100 + i % 3)} for i in range(30)]
+    got = forecasting.daily_count_anomalies(cleaning.clean_cases(raw_cases(spark, rows))).where("is_anomaly").collect()
+    assert [(r["location"], r["date"].isoformat()) for r in got] == [("A", day(30))]

@@ -88,3 +88,10 @@ def test_scaled_rate_null_operands(spark):
     df = spark.createDataFrame([(None, 5), (5, None), (0, 5)], "n long, d long")
     got = [r[0] for r in df.select(scaled_rate("n", "d", 100, 10)).collect()]
     assert got == [None, None, Decimal("0.00")]
+
+
+def test_numbers_beyond_a_type_cost_one_value(spark):
+    texts = spark.createDataFrame([("9007199254740993",), ("1e30",), ("-9223372036854775808",), ("9223372036854775808",)], "t string")
+    assert [r[0] for r in texts.select(lenient_long("t")).collect()] == [9007199254740993, None, -(2**63), None]
+    rates = spark.createDataFrame([(10**12, 1), (1, 4)], "n long, d long").select(scaled_rate("n", "d", 100, 10))
+    assert [r[0] for r in rates.collect()] == [None, Decimal("25.00")]

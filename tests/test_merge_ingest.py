@@ -11,7 +11,7 @@ from builders import day, raw_cases
 
 from epiframe.operators import cleaning
 from epiframe.plans import merge
-from epiframe.schema import CASES
+from epiframe.schema import CASES, VACCINATIONS
 from epiframe.sources import csv_ingest
 
 
@@ -90,3 +90,13 @@ def test_csv_ingest_keeps_text_verbatim(spark):
     _write_csv(os.path.join(root, "a.csv"), cols, [[values[c] for c in cols]])
     r = csv_ingest.read_report_files(spark, [root], CASES.raw_columns).first()
     assert r["total_cases"] == " 12 " and r["new_cases"] == "1,234" and r["iso_code"] is None
+
+
+def test_standard_quoting_comes_back_verbatim(spark, tmp_path):
+    texts = ['a ""q"" b', 'a, ""q"", b', "a,x\\", "x\\", " pad ", '""']
+    for spec in (CASES, VACCINATIONS):
+        lines = [[f'"{t}"' if c == "location" else "1" for c in spec.raw_columns] for t in texts]
+        path = str(tmp_path / f"{len(spec.raw_columns)}.csv")
+        _write_csv(path, spec.raw_columns, lines)
+        got = [r["location"] for r in csv_ingest.read_report_files(spark, [path], spec.raw_columns).collect()]
+        assert sorted(got) == sorted(t.replace('""', '"') for t in texts)

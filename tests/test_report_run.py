@@ -26,3 +26,12 @@ def test_publish_replaces_tables_on_rerun(spark, data_root):
     assert first == second
     card = spark.read.parquet(os.path.join(out, "reports", "country_scorecard"))
     assert card.count() == first["country_scorecard"]
+
+
+def test_full_run_stores_values(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="full-values-")
+    summary = {r["report"] for r in report_run.full_report_run(spark, tables_dir, out).collect()}
+    assert "scorecard_restatements" in summary
+    stored = spark.read.parquet(os.path.join(out, "reports", "country_scorecard"))
+    assert sorted(map(str, stored.collect())) == sorted(map(str, jobs.country_scorecard(spark, tables_dir).collect()))

@@ -121,3 +121,25 @@ def test_late_quarantine_matches_brute_force(spark):
 
 
 
+
+def test_late_rows_of_a_release_split_over_files(spark):
+    early, same = BASE, BASE + timedelta(days=1)
+    files = [
+        [{"date": day(1), "release_ts": early}, {"date": day(90), "release_ts": same}],
+        [{"date": day(2), "release_ts": same}],
+        [{"date": day(3), "release_ts": same + timedelta(days=1)}],
+    ]
+    root = tempfile.mkdtemp(prefix="stream-split-")
+    for rows in files:
+        raw_cases(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/src")
+        got = streams.stream_late_quarantine(spark, f"{root}/src", f"{root}/work", 30).collect()
+    assert [(r["date"].isoformat(), r["lag_days"]) for r in got] == [(day(3), 87)]
+
+
+def test_jobs_share_a_work_folder(spark):
+    root = tempfile.mkdtemp(prefix="stream-shared-")
+    raw = raw_cases(spark, _case_rows())
+    raw.write.parquet(f"{root}/src")
+    clean = streams.stream_clean_cases(spark, f"{root}/src", f"{root}/work")
+    card = streams.stream_country_scorecard(spark, f"{root}/src", f"{root}/work")
+    assert _sorted(card) == _sorted(totals.country_scorecard(clean)) and card.count() > 0

@@ -96,3 +96,11 @@ def test_top_doses_and_threshold_pace(spark):
     assert vaccination.top_doses_per_100(cases, vax, 100_001).count() == 0
     pace = vaccination.dose_threshold_pace(cases, vax).first()
     assert (pace["start_date"].day, pace["days_to_50"], pace["days_to_100"]) == (2, 0, 3)
+
+
+def test_ranking_by_doses_uses_the_greatest_population(spark):
+    cases = [{"location": c, "date": day(d), "population": p} for c, d, p in (("A", 1, "2000"), ("A", 2, "n/a"), ("B", 1, "900"), ("B", 2, "950"), ("C", 1, "1000"), ("C", 2, "5"))]
+    doses = [{"location": c, "date": day(d), "new_vaccinations": "100"} for c in "ABC" for d in (1, 2)]
+    clean = cleaning.clean_cases(raw_cases(spark, cases)), cleaning.clean_vaccinations(raw_vax(spark, doses))
+    got = vaccination.top_doses_per_100(*clean, min_population=1000).collect()
+    assert [(r["location"], r["population"], float(r["doses_per_100"])) for r in got] == [("C", 1000, 20.0), ("A", 2000, 10.0)]
