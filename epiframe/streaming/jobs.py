@@ -213,4 +213,4 @@ def stream_late_quarantine(spark: SparkSession, source_dir: str, work_dir: str,
     columns = "location string, date date, release_ts timestamp, lag_days int"
     if not handler.state.applied_batches():
         return spark.createDataFrame([], columns)
-    return spark.read.schema(columns).parquet(f"{work_dir}/quarantine")
+    return spark.read.schema(columns).parquet(f"{work_dir}/quarantine").drop("batch")
