@@ -29,12 +29,8 @@ def entity_maxima(clean: DataFrame, keys: tuple[str, ...] = ("continent", "locat
     )
 
 
-def country_scorecard(clean: DataFrame) -> DataFrame:
-    """Per (continent, location): final totals, infected %, CFR % and deaths per million.
-
-    A location filed under two continents yields one row per continent.
-    Sorted by total deaths descending, then location and continent.
-    """
+def scorecard_rows(clean: DataFrame) -> DataFrame:
+    """The rows of ``country_scorecard`` in no order, for reports that shuffle them again."""
     per = entity_maxima(clean)
     return per.select(
         "continent",
@@ -46,7 +42,16 @@ def country_scorecard(clean: DataFrame) -> DataFrame:
         scaled_rate("total_cases", "population", 100, 10).alias("infected_pct"),
         scaled_rate("total_deaths", "total_cases", 100, 10).alias("cfr_pct"),
         scaled_rate("total_deaths", "population", 1_000_000, 12).alias("deaths_per_million"),
-    ).orderBy(F.col("total_deaths").desc(), "location", "continent")
+    )
+
+
+def country_scorecard(clean: DataFrame) -> DataFrame:
+    """Per (continent, location): final totals, infected %, CFR % and deaths per million.
+
+    A location filed under two continents yields one row per continent.
+    Sorted by total deaths descending, then location and continent.
+    """
+    return scorecard_rows(clean).orderBy(F.col("total_deaths").desc(), "location", "continent")
 
 
 def global_totals(clean: DataFrame) -> DataFrame:
@@ -114,7 +119,7 @@ def top_deaths_per_million_by_continent(
     clean: DataFrame, min_population: int = 1_000_000, k: int = 5
 ) -> DataFrame:
     """Within each continent, the k countries with most deaths per million above the floor."""
-    card = country_scorecard(clean).where(F.col("population") >= F.lit(min_population))
+    card = scorecard_rows(clean).where(F.col("population") >= F.lit(min_population))
     w = Window.partitionBy("continent").orderBy(F.col("deaths_per_million").desc_nulls_last(), "location")
     ranked = card.withColumn("rank_in_continent", F.row_number().over(w)).where(
         F.col("rank_in_continent") <= k

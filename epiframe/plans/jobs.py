@@ -337,7 +337,7 @@ def approx_release_delay_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_deaths_per_million_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_deaths_per_million_quantiles(totals.country_scorecard(_cases(spark, tables_dir)))
+    return approx.approx_deaths_per_million_quantiles(totals.scorecard_rows(_cases(spark, tables_dir)))
 
 
 # Batch merges, history and whole runs --------------------------------------------------

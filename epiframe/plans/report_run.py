@@ -102,7 +102,7 @@ def build_reports(
         "approx_heavy_reporters": approx.approx_heavy_reporters(raw_cases),
         "approx_release_delay_quantiles": approx.approx_release_delay_quantiles(raw_cases),
         "approx_deaths_per_million_quantiles": approx.approx_deaths_per_million_quantiles(
-            totals.country_scorecard(cases)
+            totals.scorecard_rows(cases)
         ),
     }
 

@@ -57,9 +57,9 @@ def scorecard_table(spark: SparkSession, path: str, cases: VersionedTable) -> Ke
 
     def compute(scope: DataFrame) -> DataFrame:
         clean = stored_clean(cases, CASES).join(scope, "location", "left_semi")
-        return totals.country_scorecard(clean)
+        return totals.scorecard_rows(clean)
 
-    probe = totals.country_scorecard(spark.createDataFrame([], CASES.clean_schema()))
+    probe = totals.scorecard_rows(spark.createDataFrame([], CASES.clean_schema()))
     return KeyedTable(VersionedTable(spark, path, _schema(probe)), ["location"], compute)
 
 

@@ -6,6 +6,7 @@ import os
 import re
 
 import pytest
+from builders import day, raw_cases
 from pyspark.sql import functions as F
 
 from epiframe.operators import cleaning, series, totals, vaccination
@@ -110,3 +111,9 @@ def test_cleaning_is_idempotent(spark, clean):
     key = ["location", "date"]
     diff = again.select(*key, "total_cases", "new_cases").exceptAll(clean.select(*key, "total_cases", "new_cases"))
     assert diff.count() == 0 and again.count() == clean.count()
+
+
+def test_scorecard_rows_are_not_sorted_before_a_later_shuffle(spark):
+    clean = cleaning.clean_cases(raw_cases(spark, [{"date": day(1), "population": "2000000", "total_deaths": "5"}]))
+    plan = _plan(totals.top_deaths_per_million_by_continent(clean))
+    assert plan.count("rangepartitioning") == 1
