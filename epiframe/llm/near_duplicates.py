@@ -2,9 +2,10 @@
 
 Every text gets one minimum per universal hash function over its whole
 shingle set.  Texts that agree in all rows of a band are candidates.  Texts with equal sets count
-as one from the start, and within a band each text is compared with the group's most
-central text instead of with every other one, so candidates grow with the
-number of texts, not with its square.  A candidate link must pass first the estimate
+as one from the start.  A first pass compares each text of a band group with the group's most
+central text, which settles nearly all large groups.  A second pass takes the texts that share a
+band but still are in different components and compares those that differ in few signature bits, so no link between two
+less central texts is lost and no group is compared pair by pair.  A candidate link must pass first the estimate
 from the signatures and then the comparison of the full sets.
 """
 
@@ -30,6 +31,8 @@ BANDS, ROWS = 32, 4
 #: Candidates whose estimated likeness lies this far below the threshold are not compared in full
 #: (over five standard deviations of the estimate from 128 minima).
 SLACK = 0.2
+#: As many standard deviations the count of unequal signature bits may lie above its mean for a pair at the threshold.
+BIT_SLACK = 6
 _SHINGLES_AT_ONCE = 8192
 _rng = np.random.default_rng(20240607)
 _FACTORS = _rng.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -60,11 +63,11 @@ def _set_key(shingles: np.ndarray) -> bytes:
 
 
 def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per row: ``doc_id``, the set's size and key, its bands, and a byte of each minimum."""
+    """Per row: ``doc_id``, the set's size and key, its bands, a byte and a bit of each minimum."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, bands, signatures = [], [], [], []
+            sizes, keys, bands, signatures, bits = [], [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_buffer() or b"", shingle_words) if text.is_valid else np.empty(0)
                 sizes.append(len(shingles))
@@ -73,10 +76,12 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
                     keys.append(_set_key(shingles))
                     bands.append(band_keys(signature))
                     signatures.append(signature.astype(np.uint8).tobytes())
+                    bits.append(np.packbits(signature & 1).view(np.int64))
                 else:
                     keys.append(None)
                     bands.append(None)
                     signatures.append(None)
+                    bits.append(None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -84,12 +89,13 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
                     pa.array(keys, pa.binary()),
                     pa.array(bands, pa.list_(pa.int64())),
                     pa.array(signatures, pa.binary()),
+                    pa.array(bits, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "n_shingles", "set_key", "bands", "signature"],
+                names=["doc_id", "n_shingles", "set_key", "bands", "signature", "bits"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary"
+        sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary, bits array<long>"
     )
 
 
@@ -106,15 +112,19 @@ def _full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("text").mapInArrow(full, "set_key binary, shingles array<long>")
 
 
-def _candidates(texts: DataFrame, folder: str) -> DataFrame:
+def _band_members(texts: DataFrame, folder: str) -> DataFrame:
+    """``(band, set_key, members)`` for every text in a band group of more than one."""
+    entries = stored(texts.select("set_key", F.explode("bands").alias("band")), folder, "bands")
+    groups = entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    return stored(entries.join(stored(groups, folder, "groups"), "band"), folder, "members")
+
+
+def _central_pairs(members: DataFrame, folder: str) -> DataFrame:
     """Pairs of each text with the most central text of each band group it is in.
 
     Central is the text that shares bands with most others: copies with few changes lie close to
     their common original, and copies with many changes are more like it than like each other.
     """
-    entries = stored(texts.select("set_key", F.explode("bands").alias("band")), folder, "bands")
-    groups = entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    members = stored(entries.join(stored(groups, folder, "groups"), "band"), folder, "members")
     weights = stored(members.groupBy("set_key").agg(F.sum("members").alias("weight")), folder, "weights")
     hubs = (
         members.join(weights, "set_key")
@@ -125,6 +135,40 @@ def _candidates(texts: DataFrame, folder: str) -> DataFrame:
     return pairs.select("set_key", "hub").distinct()
 
 
+def _sizes_allow(a: str, b: str, percent: int) -> Column:
+    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+
+
+def _open_pairs(members: DataFrame, rooted: DataFrame, folder: str, percent: int) -> DataFrame:
+    """Pairs of texts that share a band but no component, with the roots of both.
+
+    In each group only the texts outside its largest component are compared with the others.  The join itself
+    drops pairs whose sizes or signature bits rule the threshold out, so few are ever written.
+    """
+    placed = stored(members.select("band", "set_key").join(rooted, "set_key"), folder, "placed")
+    parts = placed.groupBy("band", "root").agg(F.count("*").alias("texts"))
+    split = (
+        parts.groupBy("band")
+        .agg(F.count("*").alias("parts"), F.max(F.struct("texts", "root")).getField("root").alias("main"))
+        .where("parts > 1")
+        .select("band", "main")
+    )
+    either = stored(placed.join(stored(split, folder, "split"), "band"), folder, "open")
+    others = either.where("root != main").drop("main")
+    hubs = either.toDF("band", *[f"hub_{c}" for c in either.columns[1:]])
+    hashes = BANDS * ROWS
+    odds = (1 - percent / 100) / 2
+    most = int(hashes * odds + BIT_SLACK * (hashes * odds * (1 - odds)) ** 0.5) + 1
+    unequal = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("hub_bits")[i])) for i in range(hashes // 64)), F.lit(0))
+    once = (F.col("hub_root") == F.col("hub_main")) | (F.col("set_key") < F.col("hub_set_key"))
+    return (
+        others.join(hubs, "band")
+        .where((F.col("root") != F.col("hub_root")) & once & _sizes_allow("n_shingles", "hub_n_shingles", percent) & (unequal <= most))
+        .select("set_key", F.col("hub_set_key").alias("hub"), "root", "hub_root")
+        .distinct()
+    )
+
+
 @F.pandas_udf(DoubleType())
 def _estimated(a: pd.Series, b: pd.Series) -> pd.Series:
     """Likeness from the share of equal signature bytes, corrected for chance agreement."""
@@ -133,6 +177,49 @@ def _estimated(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(((left == right).mean(axis=1) * 256 - 1) / 255)
 
 
+def _confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, folder: str, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs (``set_key``, ``hub`` and any other columns) whose full shingle sets are alike enough."""
+    side = texts.select("set_key", "signature", "n_shingles")
+    likely = (
+        pairs.join(side, "set_key")
+        .join(side.toDF("hub", "hub_signature", "hub_shingles"), "hub")
+        .where(_sizes_allow("n_shingles", "hub_shingles", percent))
+        .where(_estimated("signature", "hub_signature") >= percent / 100 - SLACK)
+        .select(*pairs.columns)
+    )
+    likely = stored(likely, folder, "pairs")
+    compared = likely.select("set_key").union(likely.select("hub")).distinct()
+    ids = texts.join(compared, "set_key").select(F.col("first_id").alias("doc_id"))
+    sets = _full_sets(docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL").join(ids, "doc_id"), shingle_words)
+    sets = stored(sets.dropDuplicates(["set_key"]), folder, "sets")
+    shared = F.size(F.array_intersect("shingles", "hub_shingles"))
+    return (
+        likely.join(sets, "set_key")
+        .join(sets.toDF("hub", "hub_shingles"), "hub")
+        .select(*pairs.columns, shared.alias("_shared"), (F.size("shingles") + F.size("hub_shingles")).alias("_both"))
+        .where(F.col("_shared") * 100 >= (F.col("_both") - F.col("_shared")) * percent)
+        .select(*pairs.columns)
+    )
+
+
+def _rooted(texts: DataFrame, members: DataFrame, docs: DataFrame, folder: str, shingle_words: int, percent: int) -> DataFrame:
+    """Each text's ``set_key`` and ``first_id`` with the ``root`` of its component over all links."""
+    central = _confirmed(_central_pairs(members, folder), texts, docs, f"{folder}/central", shingle_words, percent)
+    roots = connected_components(central.select(F.col("set_key").alias("src"), F.col("hub").alias("dst")), f"{folder}/central")
+    rooted = (
+        texts.select("set_key", "first_id", "n_shingles", "bits")
+        .join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
+        .withColumn("root", F.coalesce("root", "set_key"))
+    )
+    rooted = stored(rooted, folder, "roots")
+    open_pairs = _open_pairs(members, rooted.drop("first_id"), folder, percent)
+    across = _confirmed(open_pairs, texts, docs, f"{folder}/across", shingle_words, percent)
+    merged = connected_components(across.select(F.col("root").alias("src"), F.col("hub_root").alias("dst")), f"{folder}/across")
+    return rooted.join(merged.toDF("root", "merged"), "root", "left").select(
+        "set_key", "first_id", F.coalesce("merged", "root").alias("root")
+    )
+
+
 def near_duplicate_classes(
     docs: DataFrame, folder: str, shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -150,35 +237,13 @@ def near_duplicate_classes(
     texts = stored(
         rows.where("n_shingles > 0")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("first_id"), F.first(F.struct("bands", "signature", "n_shingles")).alias("sketch"))
+        .agg(F.min("doc_id").alias("first_id"), F.first(F.struct("bands", "signature", "n_shingles", "bits")).alias("sketch"))
         .select("set_key", "first_id", "sketch.*"),
         folder,
         "texts",
     )
-    side = texts.select("set_key", "signature", "n_shingles")
-    pairs = (
-        _candidates(texts.where("first_id IS NOT NULL"), folder)
-        .join(side, "set_key")
-        .join(side.toDF("hub", "hub_signature", "hub_shingles"), "hub")
-        .where(F.least("n_shingles", "hub_shingles") * 100 >= F.greatest("n_shingles", "hub_shingles") * percent)
-        .where(_estimated("signature", "hub_signature") >= percent / 100 - SLACK)
-        .select("set_key", "hub")
-    )
-    pairs = stored(pairs, folder, "pairs")
-    compared = pairs.select("set_key").union(pairs.select("hub")).distinct()
-    ids = texts.join(compared, "set_key").select(F.col("first_id").alias("doc_id"))
-    sets = _full_sets(docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL").join(ids, "doc_id"), shingle_words)
-    sets = stored(sets.dropDuplicates(["set_key"]), folder, "sets")
-    shared = F.size(F.array_intersect("shingles", "hub_shingles"))
-    links = (
-        pairs.join(sets, "set_key")
-        .join(sets.toDF("hub", "hub_shingles"), "hub")
-        .select("set_key", "hub", shared.alias("shared"), (F.size("shingles") + F.size("hub_shingles")).alias("both"))
-        .where(F.col("shared") * 100 >= (F.col("both") - F.col("shared")) * percent)
-    )
-    roots = connected_components(links.select(F.col("set_key").alias("src"), F.col("hub").alias("dst")), folder)
-    rooted = texts.select("set_key", "first_id").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
-    rooted = stored(rooted.withColumn("root", F.coalesce("root", "set_key")), folder, "roots")
+    members = _band_members(texts.where("first_id IS NOT NULL"), folder)
+    rooted = stored(_rooted(texts, members, docs, folder, shingle_words, percent), folder, "components")
     firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = stored(rooted.join(firsts, "root").select("set_key", "component_id"), folder, "classes")
     return (
