@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiframe.operators import approx, cleaning, forecasting, profiling, series, totals, vaccination
+from epiframe.operators import approx, cleaning, coverage, forecasting, outlook, profiling, series, totals, vaccination
+from epiframe.plans import findings
 from epiframe.plans.history import DEFAULT_CUTOFF
 from epiframe.schema import CASE_MEASURES, VAX_MEASURES
 from epiframe.sources import tables
 from epiframe.sources.store import replace_table
-from epiframe.sources.workspace import work_path
+from epiframe.sources.workspace import run_folder, stored, work_path
 
 
 def _cases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,7 +347,6 @@ def approx_deaths_per_million_quantiles(spark: SparkSession, tables_dir: str) ->
 def _merge_by_release_day(spark: SparkSession, raw: DataFrame, spec, name: str) -> DataFrame:
     """Apply the release-day batches in ascending order, committing a calendar year at a time."""
     from epiframe.plans import merge
-    from epiframe.sources.workspace import run_folder
 
     store = merge.open_store(spark, run_folder(spark, name), spec)
     batches = merge.with_release_day_batches(raw)
@@ -398,3 +398,37 @@ def top_doses_per_100(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dose_threshold_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vaccination.dose_threshold_pace(_cases(spark, tables_dir), _vax(spark, tables_dir))
+
+
+# Panels, waves and findings ---------------------------------------------------------------
+
+
+def country_day_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coverage.country_day_panel(_cases(spark, tables_dir), _vax(spark, tables_dir))
+
+
+def vaccination_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coverage.vaccination_scorecard(_cases(spark, tables_dir), _vax(spark, tables_dir))
+
+
+def deaths_around_rollout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coverage.deaths_around_rollout(_cases(spark, tables_dir), _vax(spark, tables_dir))
+
+
+def reproduction_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlook.reproduction_estimates(_cases(spark, tables_dir))
+
+
+def wave_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlook.wave_summary(stored(_cases(spark, tables_dir), run_folder(spark, "wave_summary"), "clean_cases"))
+
+
+def nowcast_recent_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlook.nowcast_recent_cases(tables.read_case_reports(spark, tables_dir))
+
+
+def key_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = run_folder(spark, "key_findings")
+    cases = stored(_cases(spark, tables_dir), folder, "clean_cases")
+    vax = stored(_vax(spark, tables_dir), folder, "clean_vaccinations")
+    return findings.key_findings(tables.read_case_reports(spark, tables_dir), cases, vax, tables.read_params(spark, tables_dir))

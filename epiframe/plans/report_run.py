@@ -15,7 +15,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.operators import approx, cleaning, forecasting, profiling, series, totals, vaccination
+from epiframe.operators import approx, cleaning, coverage, forecasting, outlook, profiling, series, totals, vaccination
+from epiframe.plans.findings import key_findings
 from epiframe.plans.history import DEFAULT_CUTOFF, scorecard_restatements
 from epiframe.schema import CASE_MEASURES, VAX_MEASURES, RunParams
 from epiframe.sources import tables
@@ -96,6 +97,13 @@ def build_reports(
         "vaccination_outcome_regression": vaccination.vaccination_outcome_regression(cases, vax),
         "top_doses_per_100": vaccination.top_doses_per_100(cases, vax, floor),
         "dose_threshold_pace": vaccination.dose_threshold_pace(cases, vax),
+        "country_day_panel": coverage.country_day_panel(cases, vax),
+        "vaccination_scorecard": coverage.vaccination_scorecard(cases, vax),
+        "deaths_around_rollout": coverage.deaths_around_rollout(cases, vax),
+        "reproduction_estimates": outlook.reproduction_estimates(cases),
+        "wave_summary": outlook.wave_summary(cases),
+        "nowcast_recent_cases": outlook.nowcast_recent_cases(raw_cases),
+        "key_findings": key_findings(raw_cases, cases, vax, params),
         "scorecard_restatements": scorecard_restatements(raw_cases, DEFAULT_CUTOFF),
         "approx_distinct_locations": approx.approx_distinct_locations(raw_cases),
         "approx_daily_reporting_locations": approx.approx_daily_reporting_locations(raw_cases),
