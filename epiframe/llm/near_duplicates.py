@@ -3,9 +3,9 @@
 Every text gets one minimum per universal hash function over its whole
 shingle set.  Texts that agree in all rows of a band are candidates.  Texts with equal sets count
 as one from the start.  A first pass compares each text of a band group with the group's most
-central text, which settles nearly all large groups.  A second pass takes the texts that share a
-band but still are in different components and compares those that differ in few signature bits, so no link between two
-less central texts is lost and no group is compared pair by pair.  A candidate link must pass first the estimate
+central text, which settles nearly all large groups.  A second pass takes the texts that are not in the component of
+their group's central text and compares each with two other members, which differ from band to band.  Candidates
+so grow with the number of texts, not with its square.  A candidate link must pass first the estimate
 from the signatures and then the comparison of the full sets.
 """
 
@@ -31,8 +31,6 @@ BANDS, ROWS = 32, 4
 #: Candidates whose estimated likeness lies this far below the threshold are not compared in full
 #: (over five standard deviations of the estimate from 128 minima).
 SLACK = 0.2
-#: As many standard deviations the count of unequal signature bits may lie above its mean for a pair at the threshold.
-BIT_SLACK = 6
 _SHINGLES_AT_ONCE = 8192
 _rng = np.random.default_rng(20240607)
 _FACTORS = _rng.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -63,11 +61,11 @@ def _set_key(shingles: np.ndarray) -> bytes:
 
 
 def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per row: ``doc_id``, the set's size and key, its bands, a byte and a bit of each minimum."""
+    """Per row: ``doc_id``, the set's size and key, its bands, and a byte of each minimum."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, bands, signatures, bits = [], [], [], [], []
+            sizes, keys, bands, signatures = [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_buffer() or b"", shingle_words) if text.is_valid else np.empty(0)
                 sizes.append(len(shingles))
@@ -76,12 +74,10 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
                     keys.append(_set_key(shingles))
                     bands.append(band_keys(signature))
                     signatures.append(signature.astype(np.uint8).tobytes())
-                    bits.append(np.packbits(signature & 1).view(np.int64))
                 else:
                     keys.append(None)
                     bands.append(None)
                     signatures.append(None)
-                    bits.append(None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -89,13 +85,12 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
                     pa.array(keys, pa.binary()),
                     pa.array(bands, pa.list_(pa.int64())),
                     pa.array(signatures, pa.binary()),
-                    pa.array(bits, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "n_shingles", "set_key", "bands", "signature", "bits"],
+                names=["doc_id", "n_shingles", "set_key", "bands", "signature"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary, bits array<long>"
+        sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary"
     )
 
 
@@ -119,8 +114,8 @@ def _band_members(texts: DataFrame, folder: str) -> DataFrame:
     return stored(entries.join(stored(groups, folder, "groups"), "band"), folder, "members")
 
 
-def _central_pairs(members: DataFrame, folder: str) -> DataFrame:
-    """Pairs of each text with the most central text of each band group it is in.
+def _hubs(members: DataFrame, folder: str) -> DataFrame:
+    """The most central text of each band group, as ``(band, hub)``.
 
     Central is the text that shares bands with most others: copies with few changes lie close to
     their common original, and copies with many changes are more like it than like each other.
@@ -131,41 +126,31 @@ def _central_pairs(members: DataFrame, folder: str) -> DataFrame:
         .groupBy("band")
         .agg(F.max(F.struct("weight", "set_key")).getField("set_key").alias("hub"))
     )
-    pairs = members.join(stored(hubs, folder, "hubs"), "band").where(F.col("set_key") != F.col("hub"))
-    return pairs.select("set_key", "hub").distinct()
+    return stored(hubs, folder, "hubs")
 
 
-def _sizes_allow(a: str, b: str, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _pairs_left(members: DataFrame, hubs: DataFrame, rooted: DataFrame, folder: str) -> DataFrame:
+    """Pairs ``(set_key, hub, root, hub_root)`` for texts outside the component of their group's central text.
 
-
-def _open_pairs(members: DataFrame, rooted: DataFrame, folder: str, percent: int) -> DataFrame:
-    """Pairs of texts that share a band but no component, with the roots of both.
-
-    In each group only the texts outside its largest component are compared with the others.  The join itself
-    drops pairs whose sizes or signature bits rule the threshold out, so few are ever written.
+    Each is paired with one member of the whole group and one of those outside, both picked by a hash that changes with the band.
     """
-    placed = stored(members.select("band", "set_key").join(rooted, "set_key"), folder, "placed")
-    parts = placed.groupBy("band", "root").agg(F.count("*").alias("texts"))
-    split = (
-        parts.groupBy("band")
-        .agg(F.count("*").alias("parts"), F.max(F.struct("texts", "root")).getField("root").alias("main"))
-        .where("parts > 1")
-        .select("band", "main")
+    roots = rooted.select("set_key", "root")
+    main = stored(hubs.join(roots.toDF("hub", "main"), "hub").select("band", "main"), folder, "main")
+    outside = stored(
+        members.select("band", "set_key").join(roots, "set_key").join(main, "band").where("root != main").drop("main"),
+        folder,
+        "outside",
     )
-    either = stored(placed.join(stored(split, folder, "split"), "band"), folder, "open")
-    others = either.where("root != main").drop("main")
-    hubs = either.toDF("band", *[f"hub_{c}" for c in either.columns[1:]])
-    hashes = BANDS * ROWS
-    odds = (1 - percent / 100) / 2
-    most = int(hashes * odds + BIT_SLACK * (hashes * odds * (1 - odds)) ** 0.5) + 1
-    unequal = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("hub_bits")[i])) for i in range(hashes // 64)), F.lit(0))
-    once = (F.col("hub_root") == F.col("hub_main")) | (F.col("set_key") < F.col("hub_set_key"))
+    pick = F.max(F.struct(F.xxhash64("band", "set_key"), "set_key")).getField("set_key").alias("hub")
+    open_bands = outside.select("band").distinct()
+    picks = members.join(open_bands, "band", "left_semi").groupBy("band").agg(pick).union(outside.groupBy("band").agg(pick))
     return (
-        others.join(hubs, "band")
-        .where((F.col("root") != F.col("hub_root")) & once & _sizes_allow("n_shingles", "hub_n_shingles", percent) & (unequal <= most))
-        .select("set_key", F.col("hub_set_key").alias("hub"), "root", "hub_root")
+        outside.join(stored(picks, folder, "picks"), "band")
+        .select("set_key", "hub", "root")
         .distinct()
+        .join(roots.toDF("hub", "hub_root"), "hub")
+        .where("root != hub_root")
+        .select("set_key", "hub", "root", "hub_root")
     )
 
 
@@ -183,7 +168,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, folder: str,
     likely = (
         pairs.join(side, "set_key")
         .join(side.toDF("hub", "hub_signature", "hub_shingles"), "hub")
-        .where(_sizes_allow("n_shingles", "hub_shingles", percent))
+        .where(F.least("n_shingles", "hub_shingles") * 100 >= F.greatest("n_shingles", "hub_shingles") * percent)
         .where(_estimated("signature", "hub_signature") >= percent / 100 - SLACK)
         .select(*pairs.columns)
     )
@@ -204,16 +189,17 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, folder: str,
 
 def _rooted(texts: DataFrame, members: DataFrame, docs: DataFrame, folder: str, shingle_words: int, percent: int) -> DataFrame:
     """Each text's ``set_key`` and ``first_id`` with the ``root`` of its component over all links."""
-    central = _confirmed(_central_pairs(members, folder), texts, docs, f"{folder}/central", shingle_words, percent)
+    hubs = _hubs(members, folder)
+    pairs = members.join(hubs, "band").where(F.col("set_key") != F.col("hub")).select("set_key", "hub").distinct()
+    central = _confirmed(pairs, texts, docs, f"{folder}/central", shingle_words, percent)
     roots = connected_components(central.select(F.col("set_key").alias("src"), F.col("hub").alias("dst")), f"{folder}/central")
     rooted = (
-        texts.select("set_key", "first_id", "n_shingles", "bits")
+        texts.select("set_key", "first_id")
         .join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
         .withColumn("root", F.coalesce("root", "set_key"))
     )
     rooted = stored(rooted, folder, "roots")
-    open_pairs = _open_pairs(members, rooted.drop("first_id"), folder, percent)
-    across = _confirmed(open_pairs, texts, docs, f"{folder}/across", shingle_words, percent)
+    across = _confirmed(_pairs_left(members, hubs, rooted, folder), texts, docs, f"{folder}/across", shingle_words, percent)
     merged = connected_components(across.select(F.col("root").alias("src"), F.col("hub_root").alias("dst")), f"{folder}/across")
     return rooted.join(merged.toDF("root", "merged"), "root", "left").select(
         "set_key", "first_id", F.coalesce("merged", "root").alias("root")
@@ -237,7 +223,7 @@ def near_duplicate_classes(
     texts = stored(
         rows.where("n_shingles > 0")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("first_id"), F.first(F.struct("bands", "signature", "n_shingles", "bits")).alias("sketch"))
+        .agg(F.min("doc_id").alias("first_id"), F.first(F.struct("bands", "signature", "n_shingles")).alias("sketch"))
         .select("set_key", "first_id", "sketch.*"),
         folder,
         "texts",
