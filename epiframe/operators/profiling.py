@@ -85,11 +85,6 @@ def unparsable_values(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return unparsable_counts(flag_unparsable(raw, columns))
 
 
-def rows_with_unparsable(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Raw rows holding at least one unparsable number text, verbatim."""
-    return flag_unparsable(raw, columns).drop("bad_cells")
-
-
 def delay_days(date_col: Column, release_col: Column) -> Column:
     """Whole days from UTC midnight of the typed date to the release time, rounded down."""
     micros = F.unix_micros(release_col) - F.unix_date(date_col).cast("long") * F.lit(_DAY_MICROS)
