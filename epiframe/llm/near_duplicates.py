@@ -3,16 +3,15 @@
 Every text gets one minimum per universal hash function over its whole
 shingle set.  Texts that agree in all rows of a band are candidates.  Texts with equal sets count
 as one from the start.  A first pass compares each text of a band group with the group's most
-central text, which settles nearly all large groups.  A second pass takes the texts that are not in the component of
-their group's central text and compares each with two other members, which differ from band to band.  Candidates
-so grow with the number of texts, not with its square.  A candidate link must pass first the estimate
+central text, which settles nearly all large groups.  A second pass compares all texts that share a band but no
+component, block by block, so that only links and never the candidates are written.  A candidate link must pass first the estimate
 from the signatures and then the comparison of the full sets.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,6 +30,10 @@ BANDS, ROWS = 32, 4
 #: Candidates whose estimated likeness lies this far below the threshold are not compared in full
 #: (over five standard deviations of the estimate from 128 minima).
 SLACK = 0.2
+#: Large groups are compared in blocks of about this many texts, two blocks at a time.
+BLOCK = 512
+#: So many shingles are counted at once when the sets of two blocks are compared.
+_COLUMNS = 4096
 _SHINGLES_AT_ONCE = 8192
 _rng = np.random.default_rng(20240607)
 _FACTORS = _rng.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -129,31 +132,6 @@ def _hubs(members: DataFrame, folder: str) -> DataFrame:
     return stored(hubs, folder, "hubs")
 
 
-def _pairs_left(members: DataFrame, hubs: DataFrame, rooted: DataFrame, folder: str) -> DataFrame:
-    """Pairs ``(set_key, hub, root, hub_root)`` for texts outside the component of their group's central text.
-
-    Each is paired with one member of the whole group and one of those outside, both picked by a hash that changes with the band.
-    """
-    roots = rooted.select("set_key", "root")
-    main = stored(hubs.join(roots.toDF("hub", "main"), "hub").select("band", "main"), folder, "main")
-    outside = stored(
-        members.select("band", "set_key").join(roots, "set_key").join(main, "band").where("root != main").drop("main"),
-        folder,
-        "outside",
-    )
-    pick = F.max(F.struct(F.xxhash64("band", "set_key"), "set_key")).getField("set_key").alias("hub")
-    open_bands = outside.select("band").distinct()
-    picks = members.join(open_bands, "band", "left_semi").groupBy("band").agg(pick).union(outside.groupBy("band").agg(pick))
-    return (
-        outside.join(stored(picks, folder, "picks"), "band")
-        .select("set_key", "hub", "root")
-        .distinct()
-        .join(roots.toDF("hub", "hub_root"), "hub")
-        .where("root != hub_root")
-        .select("set_key", "hub", "root", "hub_root")
-    )
-
-
 @F.pandas_udf(DoubleType())
 def _estimated(a: pd.Series, b: pd.Series) -> pd.Series:
     """Likeness from the share of equal signature bytes, corrected for chance agreement."""
@@ -162,6 +140,13 @@ def _estimated(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(((left == right).mean(axis=1) * 256 - 1) / 255)
 
 
+def _sets_of(keys: DataFrame, texts: DataFrame, docs: DataFrame, folder: str, shingle_words: int) -> DataFrame:
+    """``(set_key, shingles)`` for each of the distinct ``keys``."""
+    ids = texts.join(keys, "set_key").select(F.col("first_id").alias("doc_id"))
+    sets = _full_sets(docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL").join(ids, "doc_id"), shingle_words)
+    return stored(sets.dropDuplicates(["set_key"]), folder, "sets")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, folder: str, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (``set_key``, ``hub`` and any other columns) whose full shingle sets are alike enough."""
     side = texts.select("set_key", "signature", "n_shingles")
@@ -173,10 +158,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, folder: str,
         .select(*pairs.columns)
     )
     likely = stored(likely, folder, "pairs")
-    compared = likely.select("set_key").union(likely.select("hub")).distinct()
-    ids = texts.join(compared, "set_key").select(F.col("first_id").alias("doc_id"))
-    sets = _full_sets(docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL").join(ids, "doc_id"), shingle_words)
-    sets = stored(sets.dropDuplicates(["set_key"]), folder, "sets")
+    sets = _sets_of(likely.select("set_key").union(likely.select("hub")).distinct(), texts, docs, folder, shingle_words)
     shared = F.size(F.array_intersect("shingles", "hub_shingles"))
     return (
         likely.join(sets, "set_key")
@@ -187,6 +169,145 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, docs: DataFrame, folder: str,
     )
 
 
+def _in_cells(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` dealt to cells so that any two texts of a ``group`` of ``members`` texts meet in one of them.
+
+    A group of up to ``BLOCK`` texts is one cell.  A larger one is cut into blocks, and every two blocks are a cell.
+    """
+    blocks = F.ceil(F.col("members") / BLOCK)
+    dealt = rows.withColumn("_own", F.pmod(F.xxhash64("set_key"), blocks)).withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    cell = F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other"))
+    return dealt.where((blocks == 1) | (F.col("_own") != F.col("_other"))).withColumn("cell", cell).drop("_own", "_other", group, "members")
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each cell, from batches sorted by ``cell``."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        cells = rows.column("cell").to_numpy()
+        starts = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist()]
+        for start, end in zip(starts, starts[1:], strict=False):
+            yield rows.slice(start, end - start)
+        held = rows.slice(starts[-1])
+    if held is not None:
+        yield held
+
+
+def _connecting(labels: np.ndarray, alike: Callable[[int], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """As few pairs of alike rows as connect all that are alike.
+
+    Rows with equal labels count as connected.  ``alike(i)`` tells which of the rows after ``i`` are like it.
+    """
+    labels = labels.copy()
+    for i in range(len(labels) - 1):
+        if (labels[i + 1 :] == labels[i]).all():
+            continue
+        found = i + 1 + np.flatnonzero(alike(i) & (labels[i + 1 :] != labels[i]))
+        if len(found):
+            joined, at = np.unique(labels[found], return_index=True)
+            yield from ((i, j) for j in found[at].tolist())
+            labels[np.isin(labels, joined)] = labels[i]
+
+
+def _numbered(keys: list[bytes]) -> np.ndarray:
+    numbers: dict[bytes, int] = {}
+    return np.array([numbers.setdefault(k, len(numbers)) for k in keys])
+
+
+def _compared(rows: DataFrame, links: Callable[[pa.Table], Iterator[tuple[bytes, bytes]]]) -> DataFrame:
+    """``(src, dst)`` for the ``links`` that each cell's rows give."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches):
+            found = list(links(cell))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.binary()) for side in zip(*found, strict=True)], names=["src", "dst"])
+
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions") or 200)
+    return rows.repartition(tasks, "cell").sortWithinPartitions("cell").mapInArrow(compare, "src binary, dst binary")
+
+
+def _likely_links(percent: int) -> Callable[[pa.Table], Iterator[tuple[bytes, bytes]]]:
+    """Links between texts of different components whose signatures do not rule the threshold out."""
+    least = ((percent / 100 - SLACK) * 255 + 1) / 256 * BANDS * ROWS
+
+    def links(cell: pa.Table) -> Iterator[tuple[bytes, bytes]]:
+        keys, roots = cell.column("set_key").to_pylist(), _numbered(cell.column("root").to_pylist())
+        sizes = cell.column("n_shingles").to_numpy()
+        signatures = np.frombuffer(b"".join(cell.column("signature").to_pylist()), np.uint8).reshape(len(keys), -1)
+
+        def alike(i: int) -> np.ndarray:
+            near = np.minimum(sizes[i], sizes[i + 1 :]) * 100 >= np.maximum(sizes[i], sizes[i + 1 :]) * percent
+            near &= roots[i + 1 :] != roots[i]
+            at = np.flatnonzero(near)
+            near[at] = np.count_nonzero(signatures[i + 1 + at] == signatures[i], axis=1) >= least
+            return near
+
+        for i, j in _connecting(np.arange(len(keys)), alike):
+            yield keys[i], keys[j]
+
+    return links
+
+
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times > 1
+    owner, column = owner[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.int64)
+    for first in range(0, int(common.sum()), _COLUMNS):
+        start, end = np.searchsorted(column, [first, first + _COLUMNS])
+        held = np.zeros((len(sets), min(_COLUMNS, int(common.sum()) - first)), np.float32)
+        held[owner[start:end], column[start:end] - first] = 1
+        shared += (held @ held.T).astype(np.int64)
+    return shared
+
+
+def _exact_links(percent: int) -> Callable[[pa.Table], Iterator[tuple[bytes, bytes]]]:
+    """Links between components that have texts with full shingle sets alike enough."""
+
+    def links(cell: pa.Table) -> Iterator[tuple[bytes, bytes]]:
+        roots = cell.column("root").to_pylist()
+        sets = [s.values.to_numpy() for s in cell.column("shingles")]
+        sizes, shared = np.array([len(s) for s in sets]), shared_counts(sets)
+
+        def alike(i: int) -> np.ndarray:
+            both = shared[i, i + 1 :]
+            return both * 100 >= (sizes[i] + sizes[i + 1 :] - both) * percent
+
+        for i, j in _connecting(_numbered(roots), alike):
+            yield roots[i], roots[j]
+
+    return links
+
+
+def _links_across(
+    members: DataFrame, rooted: DataFrame, texts: DataFrame, docs: DataFrame, folder: str, shingle_words: int, percent: int
+) -> DataFrame:
+    """Links ``(src, dst)`` between the roots of components, from all texts that share a band but no component.
+
+    Signatures first sort these texts into families: whatever may be alike is in one family.  Full sets are then read
+    once per text and compared within each family.
+    """
+    roots = rooted.select("set_key", "root")
+    placed = stored(members.join(roots, "set_key"), folder, "placed")
+    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band")
+    near = placed.join(stored(split, folder, "split"), "band").join(texts.select("set_key", "signature", "n_shingles"), "set_key")
+    likely = stored(_compared(_in_cells(near, "band"), _likely_links(percent)), folder, "likely")
+    families = stored(connected_components(likely, f"{folder}/likely-links").toDF("set_key", "family").distinct(), folder, "families")
+    sizes = stored(families.groupBy("family").agg(F.count("*").alias("members")), folder, "family-sizes")
+    sets = _sets_of(families.select("set_key"), texts, docs, folder, shingle_words)
+    cells = stored(_in_cells(families.join(sizes, "family").join(roots, "set_key"), "family"), folder, "cells")
+    return _compared(cells.join(sets, "set_key"), _exact_links(percent))
+
+
 def _rooted(texts: DataFrame, members: DataFrame, docs: DataFrame, folder: str, shingle_words: int, percent: int) -> DataFrame:
     """Each text's ``set_key`` and ``first_id`` with the ``root`` of its component over all links."""
     hubs = _hubs(members, folder)
@@ -199,8 +320,8 @@ def _rooted(texts: DataFrame, members: DataFrame, docs: DataFrame, folder: str,
         .withColumn("root", F.coalesce("root", "set_key"))
     )
     rooted = stored(rooted, folder, "roots")
-    across = _confirmed(_pairs_left(members, hubs, rooted, folder), texts, docs, f"{folder}/across", shingle_words, percent)
-    merged = connected_components(across.select(F.col("root").alias("src"), F.col("hub_root").alias("dst")), f"{folder}/across")
+    across = _links_across(members, rooted, texts, docs, f"{folder}/across", shingle_words, percent)
+    merged = connected_components(across, f"{folder}/across")
     return rooted.join(merged.toDF("root", "merged"), "root", "left").select(
         "set_key", "first_id", F.coalesce("merged", "root").alias("root")
     )
