@@ -74,8 +74,6 @@ RULES = [
 
 _END = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n")
 _PART = re.compile(r"\w+(?:\.\d+)*")
-#: Texts without any of these hold no known sentence.
-_HINT = re.compile(r"licen[sc]e|permi|redistribut|free software|public domain|warrant", re.IGNORECASE)
 
 
 def normalised(sentence: str) -> str:
@@ -100,8 +98,6 @@ def sentence_ids(text: str) -> list[str]:
 
     A sentence may run over several lines; if it is unknown as a whole, each line is tried by itself.
     """
-    if not _HINT.search(text):
-        return []
     out = []
     for sentence in _END.split(text):
         found = KNOWN.get(normalised(sentence))

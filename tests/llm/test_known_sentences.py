@@ -1,0 +1,10 @@
+"""Licence sentences that stand alone in a text."""
+
+from __future__ import annotations
+
+from epiframe.llm.licenses import KNOWN, sentence_ids
+
+
+def test_each_known_sentence_is_found_alone():
+    assert {s: sentence_ids(s) for s in KNOWN} == {s: [i] for s, i in KNOWN.items()}
+    assert sentence_ids("This work is released under CC BY 4.0.") == ["named-CC-BY-4.0"]
