@@ -13,10 +13,11 @@ import io
 from base64 import b32encode
 from collections.abc import Iterator
 from urllib.parse import quote
+from uuid import uuid4
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiframe.llm.binary_files import read_files, write_blocks
@@ -106,24 +107,44 @@ def page_records(record_id: str, url: str | None, payload: bytes, refers_to: str
         yield _record("continuation", f"{record_id}:{number}", fields, part)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``version``, which counts the rows of one page_id from 1."""
+    repeated = rows.where("page_id IS NOT NULL").groupBy("page_id").agg(F.count("*").alias("n")).where("n > 1").select("page_id")
+    once = F.lit(1).alias("version")
+    if repeated.isEmpty():
+        return rows.select("*", once)
+    order = Window.partitionBy("page_id").orderBy(F.sha1("html"), "url")
+    several = rows.join(repeated, "page_id", "left_semi").select("*", F.row_number().over(order).alias("version"))
+    return rows.join(repeated, "page_id", "left_anti").select("*", once).union(several)
+
+
+def _record_name(page: int, version: int) -> str:
+    return f"urn:page:{page}" if version == 1 else f"urn:page:{page}/{version}"
+
+
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``; null html counts as empty).
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` the one with the smallest page_id is a response, the others are revisits.
-    A page without an id is always a response.
+    A page without an id is always a response.  Rows that repeat a page_id are versions of the page, each with a record of its own.
     """
     html = F.coalesce("html", F.lit(""))
-    digests = pages.where(F.octet_length(html) >= min_revisit_bytes).select(F.col("page_id").cast("long"), F.sha1(html).alias("digest"))
-    firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first != last")
-    again = digests.join(firsts, "digest").where("page_id != first").groupBy("page_id").agg(F.min("first").alias("first"))
-    rows = pages.select(F.col("page_id").cast("long"), "url", html.alias("html")).join(again, "page_id", "left")
+    versions = _numbered(pages.select(F.col("page_id").cast("long"), "url", html.alias("html")))
+    digests = versions.where((F.octet_length("html") >= min_revisit_bytes) & F.col("page_id").isNotNull()).select(
+        F.struct("page_id", "version").alias("row"), F.sha1("html").alias("digest")
+    )
+    firsts = digests.groupBy("digest").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first != last")
+    again = digests.join(firsts, "digest").where("row != first").select("row.*", F.col("first.page_id").alias("first"), F.col("first.version").alias("first_version"))
+    rows = versions.join(again, ["page_id", "version"], "left")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[bytes] = []
         for batch in batches:
-            for page, url, html, first in zip(*(batch.column(c) for c in ("page_id", "url", "html", "first")), strict=True):
-                refers_to = f"urn:page:{first}" if first.is_valid else None
-                held += [_member(r) for r in page_records(f"urn:page:{page}", url.as_py(), html.as_buffer().to_pybytes(), refers_to)]
+            names = ("page_id", "version", "url", "html", "first", "first_version")
+            for page, version, url, html, first, first_version in zip(*(batch.column(c) for c in names), strict=True):
+                refers_to = _record_name(first.as_py(), first_version.as_py()) if first.is_valid else None
+                record_id = _record_name(page.as_py(), version.as_py()) if page.is_valid else f"urn:uuid:{uuid4()}"
+                held += [_member(r) for r in page_records(record_id, url.as_py(), html.as_buffer().to_pybytes(), refers_to)]
                 if sum(map(len, held)) >= GROUP_BYTES:
                     yield pa.RecordBatch.from_arrays([pa.array([END_MARK.join(held)], pa.binary())], names=["records"])
                     held = []
@@ -227,5 +248,5 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages as WARC archives and report what the archives hold."""
     path = f"{run_folder(spark, 'warc')}/archives"
     write_archives(read_table(spark, tables_dir, "pages"), path)
-    page, first = (F.regexp_extract(c, r"urn:page:(-?\d+)$", 1).try_cast("long").alias(n) for c, n in (("record_id", "page_id"), ("refers_to", "refers_to")))
+    page, first = (F.regexp_extract(c, r"urn:page:(-?\d+)(?:/\d+)?$", 1).try_cast("long").alias(n) for c, n in (("record_id", "page_id"), ("refers_to", "refers_to")))
     return read_archives(spark, path).select(page, "payload_bytes", "payload_digest", "record_type", first)
