@@ -59,8 +59,22 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting) if fitting else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` parts resolved."""
+    parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == ".", done).when(part == "..", up).otherwise(F.concat(done, F.array(part)))
+
+    return F.when(F.contains(path, F.lit("/.")), F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")).otherwise(path)
+
+
 def _address(url: Column) -> Column:
-    return F.regexp_replace(url, r"(?s)#.*$", "")
+    """An address without fragment, its scheme and host in small letters and its path without dot parts."""
+    site = F.translate(F.regexp_extract(url, r"(?s)^[^/?#]*://[^/?#]*", 0), CAPITALS, SMALL)
+    path = F.regexp_extract(url, r"(?s)^(?:[^/?#]*://[^/?#]*)?([^?#]*)", 1)
+    return F.concat(site, _without_dots(path), F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
@@ -74,10 +88,16 @@ def page_links(pages: DataFrame) -> DataFrame:
     links = pages.where(F.col("url").isNotNull() & F.col("html").rlike(r"(?i)\b(canonical|refresh)\b")).select("url", F.explode(target).alias("to"))
     to = F.replace("to", F.lit("&amp;"), F.lit("&"))
     site = F.regexp_extract("url", r"(?s)^(.*?:)//[^/?#]*", 0)
+    page = F.regexp_extract("url", r"(?s)^[^?#]*", 0)
+    folder = F.concat(site, F.regexp_extract(url_path(F.col("url")), r"(?s)^(.*/)?", 0))
+    folder = F.when(F.endswith(folder, F.lit("/")), folder).otherwise(F.concat(folder, F.lit("/")))
     whole = (
         F.when(F.startswith(to, F.lit("//")), F.concat(F.regexp_extract("url", r"(?s)^(.*?:)//", 1), to))
         .when(F.startswith(to, F.lit("/")), F.concat(site, to))
-        .when(F.contains(to, F.lit("://")), to)
+        .when(to.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), to)
+        .when(to.rlike(r"^(#|$|[A-Za-z][A-Za-z0-9+.-]*:)"), None)
+        .when(F.startswith(to, F.lit("?")), F.concat(page, to))
+        .otherwise(F.concat(folder, to))
     )
     return links.select(_address(F.col("url")).alias("src"), _address(whole).alias("dst")).where("dst IS NOT NULL")
 
