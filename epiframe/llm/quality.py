@@ -24,7 +24,7 @@ TRUSTED_LIMIT = 20_000
 #: Added to every counter, so that rare grams say little.
 SMOOTHING = 20.0
 #: Documents whose mean log-likelihood ratio lies below this are rejected.
-THRESHOLD = -0.16
+THRESHOLD = -0.10
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
