@@ -21,8 +21,9 @@ from epiframe.sources.tables import read_table
 BUCKETS = 1 << 15
 #: At most this many trusted documents are used; their ids are sent to every executor.
 TRUSTED_LIMIT = 20_000
-#: Added to every counter, so that rare grams say little.
-SMOOTHING = 20.0
+#: So many grams with the corpus's own shares are added to the trusted ones (at most as many as the corpus has), so that
+#: a small trusted set says little and never makes common words look bad.
+SMOOTHING = 100_000
 #: Documents whose mean log-likelihood ratio lies below this are rejected.
 THRESHOLD = -0.10
 MIN_WORDS = 10
@@ -116,12 +117,13 @@ def gram_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
         .agg(F.count("*").alias("raw"), F.count("trusted").alias("target"))
     )
     rows = counts.collect()
-    raw_total = sum(r.raw for r in rows) + SMOOTHING * BUCKETS
-    target_total = sum(r.target for r in rows) + SMOOTHING * BUCKETS
+    raw_total, target_total = sum(r.raw for r in rows), sum(r.target for r in rows)
+    added = min(SMOOTHING, raw_total)
     weights = [0.0] * BUCKETS
-    if any(r.target for r in rows):
+    if target_total:
         for r in rows:
-            weights[r.bucket] = log((r.target + SMOOTHING) / target_total) - log((r.raw + SMOOTHING) / raw_total)
+            share = r.raw / raw_total
+            weights[r.bucket] = log((r.target + added * share) / (target_total + added) / share)
     return weights
 
 
