@@ -45,5 +45,5 @@ def scaled_rate(numerator: Column | str, denominator: Column | str, scale: int,
 
 
 def round_double(value: Column | str, precision: int = 10) -> Column:
-    """A double rounded half away from zero to two places, as DECIMAL(precision, 2)."""
-    return _col(value).cast(DecimalType(precision, 2))
+    """A double rounded half away from zero to two places, as DECIMAL(precision, 2); NULL if it does not fit."""
+    return _col(value).try_cast(DecimalType(precision, 2))

@@ -10,7 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiframe.operators import approx, cleaning, coverage, forecasting, outlook, profiling, series, totals, vaccination
+from epiframe.operators import (
+    approx,
+    cleaning,
+    coverage,
+    forecasting,
+    knowledge,
+    outlook,
+    profiling,
+    regions,
+    reporters,
+    segmentation,
+    series,
+    similarity,
+    synthetic,
+    totals,
+    vaccination,
+)
 from epiframe.plans import findings
 from epiframe.plans.history import DEFAULT_CUTOFF
 from epiframe.schema import CASE_MEASURES, VAX_MEASURES
@@ -432,3 +448,37 @@ def key_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     cases = stored(_cases(spark, tables_dir), folder, "clean_cases")
     vax = stored(_vax(spark, tables_dir), folder, "clean_vaccinations")
     return findings.key_findings(tables.read_case_reports(spark, tables_dir), cases, vax, tables.read_params(spark, tables_dir))
+
+
+# Shapes, changes and comparisons ------------------------------------------------------------
+
+
+def similar_epidemics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.similar_epidemics(_cases(spark, tables_dir), run_folder(spark, "similar_epidemics"))
+
+
+def trend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segmentation.trend_changes(_cases(spark, tables_dir))
+
+
+def synthetic_control(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deaths around the day each country reached 50 doses per 100 people, beside a mix of countries that had not."""
+    folder = run_folder(spark, "synthetic_control")
+    cases = stored(_cases(spark, tables_dir), folder, "clean_cases")
+    reached = vaccination.vaccination_thresholds(cases, _vax(spark, tables_dir), None, (50,))
+    reached = stored(reached.toDF("location", "reached"), folder, "reached")
+    return synthetic.synthetic_control(cases, reached, folder)
+
+
+def doses_known_at_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return knowledge.doses_known_at_release(tables.read_case_reports(spark, tables_dir), tables.read_vaccination_reports(spark, tables_dir))
+
+
+def region_month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regions.region_month_report(_cases(spark, tables_dir))
+
+
+def stored_reporter_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one summary of the reporting locations per day, then answer every range of months from the summaries."""
+    daily = reporters.daily_reporters(tables.read_case_reports(spark, tables_dir))
+    return reporters.reporters_by_range(stored(daily, run_folder(spark, "reporter_sketches"), "daily"))
