@@ -36,23 +36,23 @@ def typed_columns(spec: PanelSpec) -> list[Column]:
     return cols
 
 
-def scored_typed(raw: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Raw reports typed to the clean schema, with their completeness score."""
-    return raw.select(*typed_columns(spec), completeness_score(spec.scored).alias(SCORE))
+def scored_typed(raw: DataFrame, spec: PanelSpec, *kept: str) -> DataFrame:
+    """Raw reports typed to the clean schema, with their completeness score and the ``kept`` columns as they are."""
+    return raw.select(*typed_columns(spec), completeness_score(spec.scored).alias(SCORE), *kept)
 
 
-def keep_best(scored: DataFrame, spec: PanelSpec, keep_score: bool = False) -> DataFrame:
-    """One row per (location, date): the greatest (score, typed columns...) tuple.
+def keep_best(scored: DataFrame, spec: PanelSpec, keep_score: bool = False, within: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (location, date), and per value of the columns ``within``: the greatest (score, typed columns...) tuple.
 
     ``scored`` holds typed columns plus the score, e.g. from :func:`scored_typed`
     or a stored table that kept its score.
     """
     order = [SCORE, *[c for c in spec.clean_columns if c not in ("location", "date")]]
-    best = scored.groupBy("location", "date").agg(F.max(F.struct(*order)).alias("_best"))
+    best = scored.groupBy("location", "date", *within).agg(F.max(F.struct(*order)).alias("_best"))
     out = [F.col(f"_best.{c}").alias(c) if c not in ("location", "date") else F.col(c) for c in spec.clean_columns]
     if keep_score:
         out.append(F.col(f"_best.{SCORE}").alias(SCORE))
-    return best.select(*out)
+    return best.select(*out, *within)
 
 
 def clean_panel(raw: DataFrame, spec: PanelSpec, keep_score: bool = False) -> DataFrame:

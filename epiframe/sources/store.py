@@ -1,105 +1,69 @@
-"""Stored tables: replace-on-rerun writes and a versioned table for upserts.
-
-``replace_table`` overwrites a Parquet table, so rerunning a job leaves one
-copy of its result.  ``VersionedTable`` keeps each committed state of an
-upserted table in its own folder and records commits in small JSON files; a
-reader always sees the last complete commit, a crash before the commit record
-leaves the previous state in force, and a replayed batch is recognised by its
-id and skipped.
+"""Stored tables: tables replaced as a whole, and tables that grow by batches.
+
+Both are plain Parquet folders.  ``replace_table`` writes the new table beside the old one and swaps them when it is
+complete.  A :class:`BatchTable` keeps each batch's rows in a partition of its own; writing a batch
+again replaces that partition only, and the partitions are the record of the batches applied.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
+
+BATCH = "batch_id"
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    files, path = _file_system(spark, source)
+    if not files.rename(path, _file_system(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet, replacing an earlier version, and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return jvm, fs, hpath
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the Hadoop file system (local, HDFS or object store)."""
-    jvm, fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    jvm, fs, hpath = _fs(spark, path)
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def _list(spark: SparkSession, folder: str) -> list[str]:
-    jvm, fs, hpath = _fs(spark, folder)
-    if not fs.exists(hpath):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(hpath)]
-
-
-class VersionedTable:
-    """A Parquet table updated by whole-state commits, each tagged with the batch ids it applied."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    @property
-    def _log(self) -> str:
-        return f"{self.path}/_commits"
-
-    def _commits(self) -> list[dict]:
-        names = sorted(n for n in _list(self.spark, self._log) if n.endswith(".json"))
-        return [json.loads(_read_text(self.spark, f"{self._log}/{n}")) for n in names]
+    """Write ``df`` as the Parquet table at ``path`` and read it back.
 
-    def applied_batches(self) -> set[str]:
-        """Ids of every batch applied so far (the record of applied batches)."""
-        done: set[str] = set()
-        for c in self._commits():
-            done.update(c["batches"])
-        return done
+    An earlier table stays in place until the new one is complete, also if the job stops halfway.  It is then kept beside the new one,
+    as ``<path>.replaced-<number>``, for a retention rule to remove.
+    """
+    spark, number, path = df.sparkSession, uuid.uuid4().hex, path.rstrip("/")
+    df.write.parquet(f"{path}.new-{number}")
+    files, old = _file_system(spark, path)
+    if files.exists(old):
+        _rename(spark, path, f"{path}.replaced-{number}")
+    _rename(spark, f"{path}.new-{number}", path)
+    return spark.read.parquet(path)
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """A Parquet table partitioned by the batch that brought its rows."""
 
-    def version(self) -> int:
-        commits = self._commits()
-        return commits[-1]["version"] if commits else 0
+    spark: SparkSession
+    path: str
+    schema: T.StructType
+
+    def applied_batches(self) -> set[str]:
+        """Ids of the batches whose rows are stored."""
+        files, path = _file_system(self.spark, self.path)
+        names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+        return {name.removeprefix(f"{BATCH}=") for name in names if name.startswith(f"{BATCH}=")}
 
     def read(self) -> DataFrame:
-        """The table as of the last commit (empty before the first)."""
-        v = self.version()
-        if v == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v{v:08d}")
-
-    def commit(self, state: DataFrame, batches: Iterable[str]) -> int:
-        """Write ``state`` as the next version and record ``batches`` as applied."""
-        v = self.version() + 1
-        state.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v{v:08d}")
-        record = {"version": v, "batches": sorted(set(batches))}
-        _write_text(self.spark, f"{self._log}/{v:08d}.json", json.dumps(record))
-        return v
+        """All rows, with the batch they came in."""
+        schema = T.StructType([*self.schema.fields, T.StructField(BATCH, T.StringType())])
+        if not self.applied_batches():
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def write(self, rows: DataFrame) -> None:
+        """Store rows that carry their ``batch_id``; each of these batches replaces its earlier rows, others stay."""
+        placed = rows.select(*self.schema.fieldNames(), BATCH).hint("rebalance", BATCH)
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(self.path)

@@ -5,14 +5,14 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiframe.operators import series, totals, vaccination
 from epiframe.plans.merge import stored_clean
 from epiframe.schema import CASES, VACCINATIONS
-from epiframe.sources.store import VersionedTable
+from epiframe.sources.store import BATCH, BatchTable
 
 # Derived updates read several stores; one lock per process serialises them
 # so that the last update of a key always sees every committed batch.
@@ -20,39 +20,33 @@ UPDATE_LOCK = threading.RLock()
 
 
 class KeyedTable:
-    """A stored table whose rows are replaced per key scope.
+    """A stored table whose rows are replaced per key.
 
-    ``compute(scope)`` returns the fresh rows for the keys in ``scope``; the
-    commit drops the stored rows of those keys and adds the fresh ones.
+    ``compute(scope)`` returns the fresh rows for the keys in ``scope``.  An update stores, per key, the
+    list of its rows; a reader takes each key's latest list, and an empty list means that the key's rows are gone.
     """
 
-    def __init__(
-        self,
-        store: VersionedTable,
-        keys: Sequence[str],
-        compute: Callable[[DataFrame], DataFrame],
-    ):
-        self.store = store
+    def __init__(self, spark: SparkSession, path: str, rows: T.StructType, keys: Sequence[str], compute: Callable[[DataFrame], DataFrame]):
         self.keys = list(keys)
+        self.rows = rows
         self.compute = compute
+        lists = T.StructField("rows", T.ArrayType(rows))
+        self.store = BatchTable(spark, path, T.StructType([*[rows[k] for k in self.keys], lists]))
 
-    def update(self, scope: DataFrame, batch: str) -> None:
-        if batch in self.store.applied_batches():
-            return
+    def update(self, scope: DataFrame) -> None:
+        """Replace the rows of the keys in ``scope``; doing it twice stores the same rows again."""
         scope = scope.select(*self.keys).distinct()
-        fresh = self.compute(scope).select(*self.store.schema.fieldNames())
-        kept = self.store.read().join(scope, self.keys, "left_anti")
-        self.store.commit(kept.unionByName(fresh), [batch])
+        fresh = self.compute(scope).select(*self.rows.fieldNames())
+        lists = fresh.groupBy(*self.keys).agg(F.collect_list(F.struct(*self.rows.fieldNames())).alias("rows"))
+        number = max((int(b) for b in self.store.applied_batches()), default=0) + 1
+        self.store.write(scope.join(lists, self.keys, "left").withColumn(BATCH, F.lit(f"{number:012d}")))
 
     def read(self) -> DataFrame:
-        return self.store.read()
+        latest = self.store.read().groupBy(*self.keys).agg(F.max_by("rows", BATCH).alias("rows"))
+        return latest.select(F.inline("rows"))
 
 
-def _schema(df: DataFrame) -> T.StructType:
-    return df.schema
-
-
-def scorecard_table(spark: SparkSession, path: str, cases: VersionedTable) -> KeyedTable:
+def scorecard_table(spark: SparkSession, path: str, cases: BatchTable) -> KeyedTable:
     """Country scorecard rows of the touched locations, recomputed from the clean cases store."""
 
     def compute(scope: DataFrame) -> DataFrame:
@@ -60,10 +54,10 @@ def scorecard_table(spark: SparkSession, path: str, cases: VersionedTable) -> Ke
         return totals.scorecard_rows(clean)
 
     probe = totals.scorecard_rows(spark.createDataFrame([], CASES.clean_schema()))
-    return KeyedTable(VersionedTable(spark, path, _schema(probe)), ["location"], compute)
+    return KeyedTable(spark, path, probe.schema, ["location"], compute)
 
 
-def rollout_table(spark: SparkSession, path: str, cases: VersionedTable, vax: VersionedTable) -> KeyedTable:
+def rollout_table(spark: SparkSession, path: str, cases: BatchTable, vax: BatchTable) -> KeyedTable:
     """Rollout rows of the touched locations, recomputed from both clean stores."""
 
     def compute(scope: DataFrame) -> DataFrame:
@@ -74,7 +68,7 @@ def rollout_table(spark: SparkSession, path: str, cases: VersionedTable, vax: Ve
     probe = vaccination.vaccination_rollout(
         spark.createDataFrame([], CASES.clean_schema()), spark.createDataFrame([], VACCINATIONS.clean_schema())
     )
-    return KeyedTable(VersionedTable(spark, path, _schema(probe)), ["location"], compute)
+    return KeyedTable(spark, path, probe.schema, ["location"], compute)
 
 
 ALERT_SCHEMA = T.StructType(
@@ -102,7 +96,7 @@ def alerts_table(
         )
         return stacked.select("location", "a.threshold", "a.first_date").where(F.col("first_date").isNotNull())
 
-    return KeyedTable(VersionedTable(spark, path, ALERT_SCHEMA), ["location"], compute)
+    return KeyedTable(spark, path, ALERT_SCHEMA, ["location"], compute)
 
 
 DAILY_SCHEMA = T.StructType(
@@ -114,35 +108,16 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def daily_sums_table(spark: SparkSession, path: str, cases: VersionedTable) -> KeyedTable:
+def daily_sums_table(spark: SparkSession, path: str, cases: BatchTable) -> KeyedTable:
     """World daily sums of the touched dates, recomputed from the clean cases store."""
 
     def compute(scope: DataFrame) -> DataFrame:
         clean = stored_clean(cases, CASES).join(scope, "date", "left_semi")
         return series.daily_sums(clean)
 
-    return KeyedTable(VersionedTable(spark, path, DAILY_SCHEMA), ["date"], compute)
+    return KeyedTable(spark, path, DAILY_SCHEMA, ["date"], compute)
 
 
 def trend_from_daily(daily: DataFrame, window: int = 7) -> DataFrame:
     """Trailing means over the stored daily sums (one row per calendar day)."""
     return series.with_moving_average(daily, window).orderBy("date")
-
-
-WATERMARK_SCHEMA = T.StructType(
-    [
-        T.StructField("max_date", T.DateType()),
-        T.StructField("last_release", T.TimestampType()),
-        T.StructField("date_before_last", T.DateType()),
-    ]
-)
-
-
-def progress(state: VersionedTable) -> tuple:
-    """Greatest date of earlier batches, their last release, and the greatest date before that release."""
-    row = state.read().first()
-    return tuple(row) if row else (None, None, None)
-
-
-def by_hour() -> Window:
-    return Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

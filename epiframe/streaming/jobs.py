@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from epiframe.functions import typed_date
-from epiframe.plans.merge import BATCH, merge_batches, open_store, stored_clean
+from epiframe.plans.merge import merge_batches, open_store, stored_clean
 from epiframe.schema import CASES, VACCINATIONS, PanelSpec
-from epiframe.sources.store import VersionedTable
+from epiframe.sources.store import BATCH, BatchTable
 from epiframe.streaming import derived
 from epiframe.streaming.derived import UPDATE_LOCK, KeyedTable
 
@@ -34,7 +35,7 @@ def report_stream(spark: SparkSession, source_dir: str, spec: PanelSpec, max_fil
 class CleanUpsert:
     """foreachBatch handler: upsert a micro-batch into a clean store, then refresh derived tables."""
 
-    def __init__(self, name: str, spec: PanelSpec, store: VersionedTable, derived_tables: list[KeyedTable]):
+    def __init__(self, name: str, spec: PanelSpec, store: BatchTable, derived_tables: list[KeyedTable]):
         self.name = name
         self.spec = spec
         self.store = store
@@ -49,7 +50,7 @@ class CleanUpsert:
                 if self.derived_tables:
                     scope = batch.select("location", typed_date("date").alias("date")).distinct().persist()
                     for table in self.derived_tables:
-                        table.update(scope, bid)
+                        table.update(scope)
                     scope.unpersist()
         finally:
             batch.unpersist()
@@ -151,58 +152,48 @@ def stream_threshold_alerts(spark: SparkSession, case_dir: str, vax_dir: str, wo
     return alerts.read().orderBy("location", "threshold")
 
 
+_RELEASED = T.StructType([T.StructField("location", T.StringType()), T.StructField("date", T.DateType()), T.StructField("release_ts", T.TimestampType())])
+_HOURS = T.StructType([T.StructField("hour", T.LongType()), T.StructField("date", T.DateType())])
+_LATE = T.StructType([*_RELEASED.fields, T.StructField("lag_days", T.IntegerType())])
+
+
 class LateQuarantine:
-    """foreachBatch handler diverting rows that arrive too far behind the stream's progress.
+    """foreachBatch handler diverting rows that were released too far behind the latest day reported before.
 
-    A row's watermark is the greatest typed date among rows released strictly
-    earlier.  Earlier micro-batches contribute one stored value; inside a
-    batch, release hours are ordered over their per-hour maxima (a few rows per
-    batch) and rows within an hour by a window partitioned by hour.
+    A row's watermark is the greatest typed date among all rows released strictly earlier, whatever batch they came in.  Each batch
+    stores its rows, narrowed, and the greatest date of every release hour.  Then it judges the stored rows of all batches that
+    hold releases after its own first one: normally itself alone, and others only if files arrived out of order.
     """
 
     def __init__(self, work_dir: str, spark: SparkSession, allowed_lateness: int):
-        self.work_dir = work_dir
         self.allowed = allowed_lateness
-        self.state = VersionedTable(spark, f"{work_dir}/watermark", derived.WATERMARK_SCHEMA)
+        self.rows = BatchTable(spark, f"{work_dir}/rows", _RELEASED)
+        self.hours = BatchTable(spark, f"{work_dir}/hours", _HOURS)
+        self.late = BatchTable(spark, f"{work_dir}/quarantine", _LATE)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        bid = f"cases-{batch_id}"
-        if bid in self.state.applied_batches():
+        name = f"{batch_id:012d}"
+        self.rows.write(batch.select("location", typed_date("date").alias("date"), "release_ts", F.lit(name).alias(BATCH)))
+        stored = self.rows.read()
+        own = stored.where(F.col(BATCH) == name)
+        hour = F.floor(F.unix_seconds("release_ts") / F.lit(3600)).alias("hour")
+        self.hours.write(own.groupBy(hour, BATCH).agg(F.max("date").alias("date")))
+        first = own.agg(F.min("release_ts")).first()[0]
+        if first is None:
             return
-        spark = batch.sparkSession
-        prev, last_release, before_last = derived.progress(self.state)
-        rows = batch.select("location", typed_date("date").alias("date"), "release_ts").persist()
-        hour = F.floor(F.unix_seconds("release_ts") / F.lit(3600))
-        per_ts = rows.groupBy("release_ts").agg(F.max("date").alias("d")).withColumn("bucket", hour)
-        per_bucket = per_ts.groupBy("bucket").agg(F.max("d").alias("bm"))
-        prior_buckets = per_bucket.select("bucket", F.max("bm").over(derived.by_hour()).alias("before_hour"))
-        within = Window.partitionBy("bucket").orderBy(F.unix_micros("release_ts")).rangeBetween(
-            Window.unboundedPreceding, -1
-        )
-        # Rows of the release that the last batch ended with don't count its own dates.
-        same = F.col("release_ts") == F.lit(last_release).cast("timestamp")
-        earlier = F.when(same, F.lit(before_last).cast("date")).otherwise(F.lit(prev).cast("date"))
-        marks = per_ts.join(prior_buckets, "bucket").select(
-            "release_ts", F.greatest(earlier, F.col("before_hour"), F.max("d").over(within)).alias("watermark")
-        )
-        late = rows.join(marks, "release_ts").where(F.datediff("watermark", "date") > self.allowed)
-        out = late.select("location", "date", "release_ts", F.datediff("watermark", "date").cast("int").alias("lag_days"))
-        out.write.mode("overwrite").parquet(f"{self.work_dir}/quarantine/batch={batch_id}")
-        self._advance(rows, prev, last_release, before_last, bid)
-        rows.unpersist()
-
-    def _advance(self, rows: DataFrame, prev, last_release, before_last, bid: str) -> None:
-        """Record the greatest date so far, the last release, and the greatest date before that release."""
-        newest = rows.agg(F.max("date").alias("date"), F.max("release_ts").alias("release")).first()
-        if newest["release"] is None:
-            state = (prev, last_release, before_last)
-        else:
-            release = max(r for r in (newest["release"], last_release) if r is not None)
-            inside = rows.where(F.col("release_ts") < F.lit(release)).agg(F.max("date")).first()[0]
-            known = before_last if release == last_release else prev
-            latest = [max((d for d in pair if d is not None), default=None) for pair in ((prev, newest["date"]), (known, inside))]
-            state = (latest[0], release, latest[1])
-        self.state.commit(rows.sparkSession.createDataFrame([state], derived.WATERMARK_SCHEMA), [bid])
+        touched = [r[0] for r in stored.where(F.col("release_ts") > F.lit(first)).select(BATCH).distinct().collect()]
+        judged = stored.where(F.col(BATCH).isin([name, *touched]))
+        since = judged.agg(F.min(hour)).first()[0]
+
+        releases = stored.where(F.col("release_ts") >= F.timestamp_seconds(F.lit(since * 3600)))
+        releases = releases.groupBy("release_ts", hour).agg(F.max("date").alias("date"))
+        # One row per release hour since the first.
+        before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+        hours = self.hours.read().groupBy("hour").agg(F.max("date").alias("date")).select("hour", F.max("date").over(before).alias("before"))
+        within = Window.partitionBy("hour").orderBy(F.unix_micros("release_ts")).rangeBetween(Window.unboundedPreceding, -1)
+        marks = releases.join(hours, "hour").select("release_ts", F.greatest("before", F.max("date").over(within)).alias("watermark"))
+        lag = F.datediff("watermark", "date")
+        self.late.write(judged.join(marks, "release_ts").withColumn("lag_days", lag).where(F.col("lag_days") > self.allowed))
 
 
 def stream_late_quarantine(spark: SparkSession, source_dir: str, work_dir: str, allowed_lateness: int = 30) -> DataFrame:
@@ -210,7 +201,4 @@ def stream_late_quarantine(spark: SparkSession, source_dir: str, work_dir: str,
     work_dir = f"{work_dir}/late_quarantine"
     handler = LateQuarantine(work_dir, spark, allowed_lateness)
     _run(report_stream(spark, source_dir, CASES), handler, f"{work_dir}/checkpoint")
-    columns = "location string, date date, release_ts timestamp, lag_days int"
-    if not handler.state.applied_batches():
-        return spark.createDataFrame([], columns)
-    return spark.read.schema(columns).parquet(f"{work_dir}/quarantine").drop("batch")
+    return handler.late.read().drop(BATCH)

@@ -13,6 +13,7 @@ from epiframe.operators import cleaning
 from epiframe.plans import merge
 from epiframe.schema import CASES, VACCINATIONS
 from epiframe.sources import csv_ingest
+from epiframe.sources.store import replace_table
 
 
 def _rows():
@@ -46,9 +47,9 @@ def test_batches_in_any_grouping_give_clean_table_and_replays_are_no_ops(spark):
         merge.merge_batches(one_by_one, batches, CASES, [d])
         seen = raw.where(merge.utc_day("release_ts") <= d)
         assert _sorted(merge.stored_clean(one_by_one, CASES)) == _sorted(cleaning.clean_cases(seen))
-    version = one_by_one.version()
+    before = _sorted(merge.stored_clean(one_by_one, CASES))
     merge.merge_batches(one_by_one, batches, CASES, days[:3])
-    assert one_by_one.version() == version
+    assert _sorted(merge.stored_clean(one_by_one, CASES)) == before
     assert one_by_one.applied_batches() == set(days)
     grouped = merge.open_store(spark, tempfile.mkdtemp(prefix="merge-b-"), CASES)
     merge.apply_in_order(grouped, batches, CASES, [days[5:], days[:5]])
@@ -100,3 +101,24 @@ def test_standard_quoting_comes_back_verbatim(spark, tmp_path):
         _write_csv(path, spec.raw_columns, lines)
         got = [r["location"] for r in csv_ingest.read_report_files(spark, [path], spec.raw_columns).collect()]
         assert sorted(got) == sorted(t.replace('""', '"') for t in texts)
+
+
+def test_a_batch_writes_only_its_own_partition(spark, tmp_path):
+    batches = merge.with_release_day_batches(raw_cases(spark, _rows()))
+    days = sorted(r[0] for r in batches.select(merge.BATCH).distinct().collect())
+    store = merge.open_store(spark, str(tmp_path / "store"), CASES)
+    merge.merge_batches(store, batches, CASES, days[:-1])
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "store").rglob("*.parquet")}
+    merge.merge_batches(store, batches, CASES, days[-1:])
+    after = {p: p.stat().st_mtime_ns for p in (tmp_path / "store").rglob("*.parquet")}
+    assert before.items() < after.items() and all(days[-1] in str(p) for p in after.keys() - before.keys())
+
+
+def test_a_stopped_rewrite_leaves_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(spark.range(5).selectExpr("if(id = 4, raise_error('stopped'), id) AS id"), path)
+    assert spark.read.parquet(path).count() == 3
+    assert replace_table(spark.read.parquet(path).selectExpr("id + 1 AS id"), path).count() == 3
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2, 3]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from epiframe.operators import cleaning, series, totals, vaccination
 
+from epiframe.streaming import events
 from epiframe.streaming import jobs as streams
 
 BASE = datetime(2021, 1, 1, tzinfo=timezone.utc)
@@ -136,6 +137,29 @@ def test_late_rows_of_a_release_split_over_files(spark):
     assert [(r["date"].isoformat(), r["lag_days"]) for r in got] == [(day(3), 87)]
 
 
+def test_late_rows_of_files_out_of_release_order(spark):
+    root = tempfile.mkdtemp(prefix="stream-order-")
+    # The second file holds the earlier release, which makes a row of the first file late.
+    for rows in ([{"date": day(2), "release_ts": BASE + timedelta(days=5)}], [{"date": day(50), "release_ts": BASE}]):
+        raw_cases(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/src")
+        got = streams.stream_late_quarantine(spark, f"{root}/src", f"{root}/work", 30).collect()
+    assert [(r["date"].isoformat(), r["lag_days"]) for r in got] == [(day(2), 48)]
+
+
+def test_silence_is_reported_once_over_restarts(spark):
+    def reported(location, *days):
+        return [{"location": location, "date": day(1), "release_ts": BASE + timedelta(days=d)} for d in days]
+
+    # B is silent from day 0 to 50 and again from day 50; C from day 40.  A gap of exactly 28 days is no silence.
+    files = [reported("A", 0, 0, 20) + reported("B", 0), reported("A", 29, 40) + reported("C", 12, 40), reported("B", 50), reported("A", 68), reported("A", 79)]
+    root, seen = tempfile.mkdtemp(prefix="stream-silent-"), []
+    for rows in files:
+        raw_cases(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/src")
+        got = events.stream_silent_locations(spark, f"{root}/src", f"{root}/work")
+        seen.append(sorted((r.location, r.days) for r in got.selectExpr("location", "datediff(last_release_ts, DATE'2021-01-01') AS days").collect()))
+    assert seen == [[], [("B", 0)], [("B", 0)], [("B", 0)], [("B", 0), ("B", 50), ("C", 40)]]
+
+
 def test_jobs_share_a_work_folder(spark):
     root = tempfile.mkdtemp(prefix="stream-shared-")
     raw = raw_cases(spark, _case_rows())
