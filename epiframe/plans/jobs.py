@@ -361,18 +361,18 @@ def approx_deaths_per_million_quantiles(spark: SparkSession, tables_dir: str) ->
 
 
 def _merge_by_release_day(spark: SparkSession, raw: DataFrame, spec, name: str) -> DataFrame:
-    """Apply the release-day batches in ascending order, committing a calendar year at a time."""
+    """Apply all release-day batches, and the last one again.
+
+    Which batch comes first makes no difference to the stored table, so one job stores them all.
+    """
     from epiframe.plans import merge
 
     store = merge.open_store(spark, run_folder(spark, name), spec)
     batches = merge.with_release_day_batches(raw)
     days = sorted(r[0] for r in batches.select(merge.BATCH).distinct().collect())
-    years: dict[str, list[str]] = {}
-    for d in days:
-        years.setdefault(d[:4], []).append(d)
-    merge.apply_in_order(store, batches, spec, list(years.values()))
     if days:
-        merge.merge_batches(store, batches, spec, [days[-1]])
+        merge.merge_batches(store, batches, spec, days)
+        merge.merge_batches(store, batches, spec, days[-1:])
     return merge.stored_clean(store, spec)
 
 
