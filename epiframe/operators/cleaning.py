@@ -36,9 +36,9 @@ def typed_columns(spec: PanelSpec) -> list[Column]:
     return cols
 
 
-def scored_typed(raw: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Raw reports typed to the clean schema, with their completeness score."""
-    return raw.select(*typed_columns(spec), completeness_score(spec.scored).alias(SCORE))
+def scored_typed(raw: DataFrame, spec: PanelSpec, *extra: str) -> DataFrame:
+    """Raw reports typed to the clean schema, with their completeness score and any ``extra`` columns as they are."""
+    return raw.select(*typed_columns(spec), completeness_score(spec.scored).alias(SCORE), *extra)
 
 
 def keep_best(scored: DataFrame, spec: PanelSpec, keep_score: bool = False) -> DataFrame:

@@ -19,13 +19,16 @@ from epiframe.operators import (
     outlook,
     profiling,
     regions,
+    repair,
     reporters,
     segmentation,
     series,
     similarity,
     synthetic,
     totals,
+    trust,
     vaccination,
+    versions,
 )
 from epiframe.plans import findings
 from epiframe.plans.history import DEFAULT_CUTOFF
@@ -482,3 +485,23 @@ def stored_reporter_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store one summary of the reporting locations per day, then answer every range of months from the summaries."""
     daily = reporters.daily_reporters(tables.read_case_reports(spark, tables_dir))
     return reporters.reporters_by_range(stored(daily, run_folder(spark, "reporter_sketches"), "daily"))
+
+
+# Revisions and trust -----------------------------------------------------------------------
+
+
+def clean_cases_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the table of all versions of the clean cases (replacing an earlier one) and return it."""
+    return replace_table(versions.clean_history(tables.read_case_reports(spark, tables_dir)), work_path(spark, "tables", "clean_cases_history"))
+
+
+def reporting_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.reporting_completeness(tables.read_case_reports(spark, tables_dir))
+
+
+def location_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trust.location_quality_report(tables.read_case_reports(spark, tables_dir))
+
+
+def repaired_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair.repaired_totals(_cases(spark, tables_dir))
