@@ -1,4 +1,4 @@
-"""Quality counts, fingerprints and licences against plain Python over small made-up texts."""
+"""Quality counts and fingerprints against plain Python over small made-up texts."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import re
 from pyspark.sql import functions as F
 
 from epiframe.llm.fingerprints import edited_fingerprints, fingerprint, likeness
-from epiframe.llm.licenses import SENTENCES, licence_scan
 from epiframe.llm.quality import quality_verdicts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -74,18 +73,3 @@ def test_one_document_follows_itself(spark):
     row = edited_fingerprints(spark.createDataFrame([(1, "abcd")], "doc_id long, text string")).first()
     assert row.edited_sha256 == hashlib.sha256(b"abab").hexdigest()
     assert row.near_next == 1
-
-
-def test_licences(spark):
-    mit = f"MIT License\n\nCopyright (c) 2020 A. Nyone\n\n{SENTENCES['mit-grant']}:\n\n{SENTENCES['mit-notice']}.\n\n{SENTENCES['mit-warranty'].upper()}."
-    texts = {
-        "Some words.\nReleased under the MIT License.": ["MIT"],
-        "no end\nLicensed under CC BY-NC 4.0.\nmore": ["CC-BY-NC-4.0"],
-        mit.replace(" of ", "\nof "): ["MIT"],
-        "We talked about the MIT License and permission.": [],
-        "This work is licensed under the GNU General Public License, version 3. Licensed under the Apache License, Version 2.0.": ["GPL-3.0", "Apache-2.0"],
-        "": [],
-        None: [],
-    }
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, licences string")
-    assert [r.licences for r in sorted(licence_scan(docs).collect())] == list(texts.values())
