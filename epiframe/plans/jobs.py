@@ -8,6 +8,8 @@ quarantine) store it below the session's checkpoint folder and return it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.operators import (
@@ -15,6 +17,7 @@ from epiframe.operators import (
     cleaning,
     coverage,
     forecasting,
+    hierarchy,
     knowledge,
     outlook,
     profiling,
@@ -37,6 +40,8 @@ from epiframe.sources import tables
 from epiframe.sources.store import replace_table
 from epiframe.sources.workspace import run_folder, stored, work_path
 
+_log = logging.getLogger(__name__)
+
 
 def _cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_cases(tables.read_case_reports(spark, tables_dir))
@@ -505,3 +510,21 @@ def location_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repaired_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair.repaired_totals(_cases(spark, tables_dir))
+
+
+def coherent_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts that add up over all levels; their errors on known days are stored beside them and logged."""
+    folder = run_folder(spark, "coherent_forecast")
+    cases = stored(_cases(spark, tables_dir), folder, "clean_cases")
+    forecast = stored(hierarchy.coherent_forecast(stored(hierarchy.active_locations(cases), folder, "active")), folder, "forecast")
+    for row in replace_table(hierarchy.forecast_errors(forecast, cases), work_path(spark, "tables", "forecast_errors")).collect():
+        _log.info("Mean error of %s forecasts: %.1f cases a day (case_forecast: %.1f)", row.region_level, row.mean_error, row.case_forecast_error)
+    return forecast
+
+
+def forecast_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of both ways of forecasting on the last known days, per level."""
+    folder = run_folder(spark, "forecast_errors")
+    cases = stored(_cases(spark, tables_dir), folder, "clean_cases")
+    forecast = hierarchy.coherent_forecast(stored(hierarchy.active_locations(cases), folder, "active"))
+    return hierarchy.forecast_errors(stored(forecast, folder, "forecast"), cases)
