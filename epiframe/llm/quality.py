@@ -127,6 +127,19 @@ def gram_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     return weights
 
 
+def _verdict(docs: DataFrame, trusted: DataFrame) -> Column:
+    """A struct of counts, ``base_failed``, ``kept`` and ``score`` for the ``text`` of a row of ``docs``."""
+    weights = F.from_json(F.lit(json.dumps(gram_weights(docs, trusted))), "array<double>")
+
+    def score(hashes: Column) -> Column:
+        return let(
+            _features(hashes),
+            lambda grams: F.aggregate(grams, F.lit(0.0), lambda a, g: a + F.get(weights, g)) / F.greatest(F.size(grams), F.lit(1)),
+        )
+
+    return let(text_counts(F.col("text"), score), _judged)
+
+
 def quality_verdicts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Judge every document; all columns of ``docs`` stay, the counts, ``score`` and ``kept`` are added.
 
@@ -135,17 +148,14 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     log-likelihood ratio of its words and word pairs, is at least
     ``THRESHOLD``.  Without trusted documents every score is 0.
     """
-    weights = F.from_json(F.lit(json.dumps(gram_weights(docs, trusted))), "array<double>")
+    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"]
+    own = [F.col(f"`{c}`") for c in docs.columns if c not in added]
+    return docs.select(*own, F.inline(F.array(_verdict(docs, trusted))))
 
-    def score(hashes: Column) -> Column:
-        return let(
-            _features(hashes),
-            lambda grams: F.aggregate(grams, F.lit(0.0), lambda a, g: a + F.get(weights, g)) / F.greatest(F.size(grams), F.lit(1)),
-        )
 
-    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"]
-    verdict = let(text_counts(F.col("text"), score), _judged)
-    return docs.drop(*added).withColumn("_verdict", verdict).select("*", "_verdict.*").drop("_verdict")
+def good_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The documents that :func:`quality_verdicts` keeps, with their own columns only, whatever these are called."""
+    return docs.where(_verdict(docs, trusted)["kept"])
 
 
 def trusted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
