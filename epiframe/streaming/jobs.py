@@ -23,13 +23,9 @@ from epiframe.streaming import derived
 from epiframe.streaming.derived import UPDATE_LOCK, KeyedTable
 
 
-def report_stream(spark: SparkSession, source_dir: str, spec: PanelSpec, max_files_per_trigger: int = 1) -> DataFrame:
+def report_stream(spark: SparkSession, source_dir: str, spec: PanelSpec) -> DataFrame:
     """A file stream of raw reports (Parquet files with text columns and ``release_ts``)."""
-    return (
-        spark.readStream.schema(spec.raw_schema())
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+    return spark.readStream.schema(spec.raw_schema()).parquet(source_dir)
 
 
 class CleanUpsert:
@@ -43,17 +39,12 @@ class CleanUpsert:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         bid = f"{self.name}-{batch_id}"
-        batch = batch.persist()
-        try:
-            with UPDATE_LOCK:
-                merge_batches(self.store, batch.withColumn(BATCH, F.lit(bid)), self.spec, [bid])
-                if self.derived_tables:
-                    scope = batch.select("location", typed_date("date").alias("date")).distinct().persist()
-                    for table in self.derived_tables:
-                        table.update(scope)
-                    scope.unpersist()
-        finally:
-            batch.unpersist()
+        with UPDATE_LOCK:
+            merge_batches(self.store, batch.withColumn(BATCH, F.lit(bid)), self.spec, [bid])
+            # The store holds one row for each location and day of the batch.
+            scope = self.store.read().where(F.col(BATCH) == bid).select("location", "date")
+            for table in self.derived_tables:
+                table.update(scope)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, continuous: bool = False):

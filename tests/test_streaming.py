@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from epiframe.operators import cleaning, series, totals, vaccination
 
+from epiframe.plans.merge import open_store
+from epiframe.schema import CASES
 from epiframe.streaming import events
 from epiframe.streaming import jobs as streams
 
@@ -76,6 +78,13 @@ def test_scorecard_and_trend_streams(spark):
     assert _sorted(trend) == _sorted(series.global_daily_trend(cleaning.clean_cases(raw)))
 
 
+def test_files_that_arrive_together_are_one_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-together-")
+    _arrive(raw_cases(spark, _case_rows()), f"{root}/src", WINDOWS)
+    streams.stream_country_scorecard(spark, f"{root}/src", f"{root}/work")
+    assert open_store(spark, f"{root}/work/country_scorecard/clean_cases", CASES).applied_batches() == {"cases-0"}
+
+
 def test_rollout_and_alert_streams(spark):
     cases = raw_cases(spark, _case_rows())
     vrows = [
