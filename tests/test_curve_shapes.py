@@ -79,6 +79,25 @@ def test_bounds_lie_below_distances_and_rule_most_pairs_out(monkeypatch):
     assert sum(compared) < len(curves) ** 2 / 2
 
 
+def test_only_pairs_within_their_limits_are_compared_in_full(monkeypatch):
+    rng = np.random.default_rng(5)
+    curves = [similarity.standardised(np.cumsum(rng.normal(0, 1, rng.integers(60, 90)))) for _ in range(60)]
+    names = [f"c{i:02d}" for i in range(60)]
+    left, right = slice(0, 25), slice(25, 60)
+    full = np.array([similarity.warped_distances([c] * 35, curves[right]) for c in curves[left]])
+    limits, other_limits = np.sort(full, axis=1)[:, 2], np.sort(full, axis=0)[2]
+    compared = []
+    distances = similarity.warped_distances
+    monkeypatch.setattr(similarity, "warped_distances", lambda a, b: compared.append(len(a)) or distances(a, b))
+    got = list(similarity.nearest(names[left], curves[left], limits, names[right], curves[right], 3, other_limits))
+    within = (full <= np.maximum(limits[:, None], other_limits) * 1.001 + 1e-2).sum()
+    assert sum(compared) <= within
+    expected = [(n, names[25 + j], d) for n, row in zip(names[left], full) for d, j in sorted(zip(row, range(35)))[:3]]
+    expected += [(n, names[i], d) for n, row in zip(names[right], full.T) for d, i in sorted(zip(row, range(25)))[:3]]
+    assert [g[:2] for g in got] == [e[:2] for e in expected]
+    assert [g[2] for g in got] == pytest.approx([e[2] for e in expected], abs=1e-8)
+
+
 def residual(days, values):
     fitted = np.polyval(np.polyfit(days, values, 1), days)
     return float(((values - fitted) ** 2).sum())
