@@ -4,7 +4,9 @@ from epiframe.functions.numbers import (
     NUMBER_PATTERN,
     is_unparsable,
     lenient_double,
+    lenient_doubles,
     lenient_long,
+    lenient_longs,
     typed_date,
 )
 from epiframe.functions.rates import scaled_rate
@@ -15,7 +17,9 @@ __all__ = [
     "completeness_score",
     "is_unparsable",
     "lenient_double",
+    "lenient_doubles",
     "lenient_long",
+    "lenient_longs",
     "scaled_rate",
     "typed_date",
 ]

@@ -8,6 +8,8 @@ built from JVM-side expressions so it stays inside whole-stage codegen.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,11 +30,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _parsed(text: Column) -> Column:
+    """Trimmed text to double, NULL unless it matches NUMBER_PATTERN; too great a number is infinite."""
+    return F.when(text.rlike(JVM_NUMBER_PATTERN), text.try_cast("double"))
+
+
+def _finite(number: Column) -> Column:
+    return F.when(~F.abs(number).eqNullSafe(F.lit(_INF)), number)
+
+
 def lenient_double(c: Column | str) -> Column:
     """Text to double, NULL unless the trimmed text matches NUMBER_PATTERN and is finite."""
-    text = F.trim(_col(c).cast("string"))
-    parsed = F.when(text.rlike(JVM_NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(~F.abs(parsed).eqNullSafe(F.lit(_INF)), parsed)
+    return _finite(_parsed(F.trim(_col(c).cast("string"))))
 
 
 def lenient_long(c: Column | str) -> Column:
@@ -41,7 +50,22 @@ def lenient_long(c: Column | str) -> Column:
     Whole numbers keep every digit; a number beyond the bigint range is NULL.
     """
     text = F.trim(_col(c).cast("string"))
-    return F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("long")).otherwise(lenient_double(c).try_cast("long"))
+    return F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("long")).otherwise(_parsed(text).try_cast("long"))
+
+
+def lenient_doubles(columns: Iterable[str]) -> Column:
+    """An array with the ``lenient_double`` of every column.
+
+    Written out for each column of a wide table, the generated code grows beyond what the JVM compiles and is interpreted,
+    several times slower.  An array needs the code once.
+    """
+    parsed = F.transform(F.array(*[_col(c).cast("string") for c in columns]), lambda text: _parsed(F.trim(text)))
+    return F.transform(parsed, _finite)
+
+
+def lenient_longs(columns: Iterable[str]) -> Column:
+    """An array with the ``lenient_long`` of every column, for the same reason as ``lenient_doubles``."""
+    return F.transform(F.array(*[_col(c).cast("string") for c in columns]), lenient_long)
 
 
 def is_unparsable(c: Column | str) -> Column:

@@ -17,28 +17,28 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.functions import completeness_score, lenient_double, lenient_long, typed_date
+from epiframe.functions import completeness_score, lenient_doubles, lenient_longs, typed_date
 from epiframe.schema import CASES, LABEL_COLUMNS, VACCINATIONS, PanelSpec
 
 SCORE = "completeness"
 
 
-def typed_columns(spec: PanelSpec) -> list[Column]:
-    """Projection from raw text columns to the clean types, in clean schema order."""
-    cols: list[Column] = [F.col(c) for c in LABEL_COLUMNS]
-    cols.append(typed_date("date").alias("date"))
-    for c in spec.measures:
-        typed = lenient_long(c) if c in spec.counts else lenient_double(c)
-        cols.append(typed.alias(c))
-    return cols
-
-
 def scored_typed(raw: DataFrame, spec: PanelSpec, *extra: str) -> DataFrame:
     """Raw reports typed to the clean schema, with their completeness score and any ``extra`` columns as they are."""
-    return raw.select(*typed_columns(spec), completeness_score(spec.scored).alias(SCORE), *extra)
+    typed = raw.select(
+        *LABEL_COLUMNS,
+        typed_date("date").alias("date"),
+        lenient_longs(spec.counts).alias("_counts"),
+        lenient_doubles(spec.doubles).alias("_doubles"),
+        completeness_score(spec.scored).alias(SCORE),
+        *extra,
+    )
+    counts = [F.col("_counts")[i].alias(c) for i, c in enumerate(spec.counts)]
+    doubles = [F.col("_doubles")[i].alias(c) for i, c in enumerate(spec.doubles)]
+    return typed.select(*LABEL_COLUMNS, "date", *counts, *doubles, SCORE, *extra)
 
 
 def keep_best(scored: DataFrame, spec: PanelSpec, keep_score: bool = False) -> DataFrame:

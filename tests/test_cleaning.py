@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date
 
 from builders import day, raw_cases, raw_vax
 
 from epiframe.operators import cleaning, profiling
+from epiframe.schema import CASES
 
 
 def _by_date(df):
@@ -119,3 +121,10 @@ def test_as_of_keeps_rows_released_by_the_cutoff(spark):
     assert early["total_cases"] == 1
     assert cleaning.clean_cases(cleaning.as_of(raw, "2020-01-01 00:00:00")).count() == 0
     assert cleaning.clean_cases(cleaning.as_of(raw, "2030-01-01 00:00:00")).first()["total_cases"] == 2
+
+
+def test_typing_is_short_enough_to_be_compiled(spark, capsys):
+    cleaning.scored_typed(raw_cases(spark, [{"date": day(1)}]), CASES).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM only interprets methods of more than 8000 bytes.
+    assert sizes and max(sizes) < 8000

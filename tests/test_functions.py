@@ -8,7 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from epiframe.functions import is_unparsable, lenient_double, lenient_long, scaled_rate, typed_date
+from epiframe.functions import is_unparsable, lenient_double, lenient_doubles, lenient_long, lenient_longs, scaled_rate, typed_date
 
 
 @pytest.mark.parametrize(
@@ -95,3 +95,11 @@ def test_numbers_beyond_a_type_cost_one_value(spark):
     assert [r[0] for r in texts.select(lenient_long("t")).collect()] == [9007199254740993, None, -(2**63), None]
     rates = spark.createDataFrame([(10**12, 1), (1, 4)], "n long, d long").select(scaled_rate("n", "d", 100, 10))
     assert [r[0] for r in rates.collect()] == [None, Decimal("25.00")]
+
+
+def test_columns_typed_together_are_typed_like_one(spark):
+    texts = [" 12 ", "2.7", "1e400", "-1e400", "1e30", "9007199254740993", "9223372036854775808", "1d", "NaN", "", "-0.0", "12\n", None]
+    df = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
+    together = df.select(lenient_doubles(["a", "b"]), lenient_longs(["a", "b"])).collect()
+    alone = df.select(F.array(lenient_double("a"), lenient_double("b")), F.array(lenient_long("a"), lenient_long("b"))).collect()
+    assert [tuple(r) for r in together] == [tuple(r) for r in alone]
