@@ -11,6 +11,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
@@ -63,7 +64,13 @@ class BatchTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def write(self, rows: DataFrame) -> None:
-        """Store rows that carry their ``batch_id``; each of these batches replaces its earlier rows, others stay."""
-        placed = rows.select(*self.schema.fieldNames(), BATCH).hint("rebalance", BATCH)
+    def write(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Store rows that carry their ``batch_id``, or all belong to ``batch``; each batch replaces its earlier rows, others stay.
+
+        Rows of several batches are gathered by batch first, to give few files.  Those of one batch are written where they are.
+        """
+        if batch is None:
+            placed = rows.select(*self.schema.fieldNames(), BATCH).hint("rebalance", BATCH)
+        else:
+            placed = rows.select(*self.schema.fieldNames(), F.lit(batch).alias(BATCH))
         placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(self.path)

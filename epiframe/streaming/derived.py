@@ -39,7 +39,7 @@ class KeyedTable:
         fresh = self.compute(scope).select(*self.rows.fieldNames())
         lists = fresh.groupBy(*self.keys).agg(F.collect_list(F.struct(*self.rows.fieldNames())).alias("rows"))
         number = max((int(b) for b in self.store.applied_batches()), default=0) + 1
-        self.store.write(scope.join(lists, self.keys, "left").withColumn(BATCH, F.lit(f"{number:012d}")))
+        self.store.write(scope.join(lists, self.keys, "left"), f"{number:012d}")
 
     def read(self) -> DataFrame:
         latest = self.store.read().groupBy(*self.keys).agg(F.max_by("rows", BATCH).alias("rows"))

@@ -13,7 +13,7 @@ from epiframe.operators import cleaning
 from epiframe.plans import merge
 from epiframe.schema import CASES, VACCINATIONS
 from epiframe.sources import csv_ingest
-from epiframe.sources.store import replace_table
+from epiframe.sources.store import BATCH, BatchTable, replace_table
 
 
 def _rows():
@@ -122,3 +122,13 @@ def test_a_stopped_rewrite_leaves_the_old_table(spark, tmp_path):
     assert spark.read.parquet(path).count() == 3
     assert replace_table(spark.read.parquet(path).selectExpr("id + 1 AS id"), path).count() == 3
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+
+
+def test_one_large_batch_is_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(0, 1000, 1, 4)
+    table = BatchTable(spark, str(tmp_path / "table"), rows.schema)
+    for _ in range(2):
+        table.write(rows, "a")
+    table.write(rows.limit(10), "b")
+    assert len(list((tmp_path / "table" / f"{BATCH}=a").glob("*.parquet"))) == 4
+    assert {r[0]: r[1] for r in table.read().groupBy(BATCH).count().collect()} == {"a": 1000, "b": 10}
