@@ -164,7 +164,7 @@ class LateQuarantine:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         name = f"{batch_id:012d}"
-        self.rows.write(batch.select("location", typed_date("date").alias("date"), "release_ts", F.lit(name).alias(BATCH)))
+        self.rows.write(batch.select("location", typed_date("date").alias("date"), "release_ts"), name)
         stored = self.rows.read()
         own = stored.where(F.col(BATCH) == name)
         hour = F.floor(F.unix_seconds("release_ts") / F.lit(3600)).alias("hour")

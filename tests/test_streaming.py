@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 from builders import day, raw_cases, raw_vax
 from pyspark.sql import functions as F
@@ -169,6 +170,14 @@ def test_silence_is_reported_once_over_restarts(spark):
     assert seen == [[], [("B", 0)], [("B", 0)], [("B", 0)], [("B", 0), ("B", 50), ("C", 40)]]
 
 
+def test_quarantine_stores_a_batch_from_many_tasks(spark):
+    root = tempfile.mkdtemp(prefix="stream-tasks-")
+    for k in range(3):
+        raw_cases(spark, [{"date": day(1), "release_ts": BASE + timedelta(days=k)}]).coalesce(1).write.mode("append").parquet(f"{root}/src")
+    streams.stream_late_quarantine(spark, f"{root}/src", f"{root}/work")
+    assert len(list(Path(root, "work/late_quarantine/rows/batch_id=000000000000").glob("*.parquet"))) > 1
+
+
 def test_jobs_share_a_work_folder(spark):
     root = tempfile.mkdtemp(prefix="stream-shared-")
     raw = raw_cases(spark, _case_rows())
