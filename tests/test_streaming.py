@@ -170,6 +170,32 @@ def test_silence_is_reported_once_over_restarts(spark):
     assert seen == [[], [("B", 0)], [("B", 0)], [("B", 0)], [("B", 0), ("B", 50), ("C", 40)]]
 
 
+def test_reports_match_over_batches_and_only_open_ones_are_kept(spark):
+    def released(location, *hours):
+        return [{"location": location, "date": day(1), "release_ts": BASE + timedelta(hours=h)} for h in hours]
+
+    # A wait is 168 hours.  A's first case report finds partners in two later batches; B's is one hour too old for its only one.
+    steps = [
+        (released("A", 0, 0) + released("B", 0), released("A", 1)),
+        (released("A", 169), released("A", 168) + released("B", 169)),
+        (released("C", 900), released("A", 170)),
+        (released("C", 901), released("C", 902)),
+    ]
+    root, cases, vaccinations = tempfile.mkdtemp(prefix="stream-matched-"), [], []
+    for number, (new_cases, new_vaccinations) in enumerate(steps):
+        raw_cases(spark, new_cases).coalesce(1).write.mode("append").parquet(f"{root}/cases")
+        raw_vax(spark, new_vaccinations).coalesce(1).write.mode("append").parquet(f"{root}/vax")
+        for _ in range(2):
+            got = events.stream_matched_reports(spark, f"{root}/cases", f"{root}/vax", f"{root}/work")
+        cases, vaccinations = cases + new_cases, vaccinations + new_vaccinations
+        near = [(c, v) for c in cases for v in vaccinations if c["location"] == v["location"] and abs(c["release_ts"] - v["release_ts"]) <= timedelta(days=7)]
+        hours = [f"(unix_seconds({c}_release_ts) - {int(BASE.timestamp())}) div 3600" for c in ("case", "vaccination")]
+        expected = sorted((c["location"], *[(r["release_ts"] - BASE) // timedelta(hours=1) for r in (c, v)]) for c, v in near)
+        assert sorted(map(tuple, got.selectExpr("location", *hours).collect())) == expected
+    kept = events.ReportMatcher(f"{root}/work/matched_reports", spark, 7).waiting.read().where(F.col("after") == number)
+    assert {r.location for r in kept.collect()} == {"C"}
+
+
 def test_quarantine_stores_a_batch_from_many_tasks(spark):
     root = tempfile.mkdtemp(prefix="stream-tasks-")
     for k in range(3):
