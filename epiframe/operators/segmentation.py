@@ -20,13 +20,15 @@ PENALTY = 2.0
 _SAME = 1e-9
 #: Rows looked at for the end of a run at least; doubled as long as longer runs may still pay.
 _FIRST_LOOK = 64
+#: Starts whose costs are computed together.
+_STARTS = 16
 
 
 def run_costs(days: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Squared residuals of the least-squares line through the first 1, 2, ... rows."""
-    x, y, n = days - days[0], values - values[0], np.arange(1, len(days) + 1)
-    sx, sy = np.cumsum(x), np.cumsum(y)
-    xx, xy, yy = np.cumsum(x * x) - sx * sx / n, np.cumsum(x * y) - sx * sy / n, np.cumsum(y * y) - sy * sy / n
+    """Squared residuals of the least-squares line through the first 1, 2, ... rows, of one series or of many side by side."""
+    x, y, n = days - days[..., :1], values - values[..., :1], np.arange(1, days.shape[-1] + 1)
+    sx, sy = np.cumsum(x, -1), np.cumsum(y, -1)
+    xx, xy, yy = np.cumsum(x * x, -1) - sx * sx / n, np.cumsum(x * y, -1) - sx * sy / n, np.cumsum(y * y, -1) - sy * sy / n
     slope = np.divide(xy, xx, out=np.zeros_like(xy), where=xx > 0)
     return np.maximum(yy - slope * xy, 0.0)
 
@@ -45,11 +47,17 @@ def best_split(days: np.ndarray, values: np.ndarray, shortest: int = SHORTEST_RU
     n = len(days)
     cost, runs, after = np.full(n + 1, np.inf), np.full(n + 1, n + 1), np.full(n + 1, n)
     cost[n], runs[n] = 0.0, 0
-    look = _FIRST_LOOK
+    look, first, near = _FIRST_LOOK, n, np.empty((0, 0))
     for start in range(n - shortest, -1, -1):
+        if start < first:
+            first = max(0, start + 1 - _STARTS)
+            rows = np.minimum(np.arange(first, start + 1)[:, None] + np.arange(look + look // 4), n - 1)
+            near = run_costs(days[rows], values[rows])
         while True:
             end = min(n, start + look)
-            alone = run_costs(days[start:end], values[start:end])[shortest - 1 :]
+            known = end - start <= near.shape[1]
+            alone = near[start - first, : end - start] if known else run_costs(days[start:end], values[start:end])
+            alone = alone[shortest - 1 :]
             total = alone + penalty + cost[start + shortest : end + 1]
             best = total.min()
             if end == n or alone[-1] + penalty > best + _SAME:

@@ -135,3 +135,9 @@ def test_growth_before_and_after_a_change(spark):
     rows += [{"location": "Short", "date": day(d + 1), "new_cases_smoothed": d % 2 * 90} for d in range(27)]
     got = segmentation.trend_changes(clean_cases(raw_cases(spark, rows)), penalty=0.001).collect()
     assert [(r.location, str(r.change_date), round(r.growth_before, 6), round(r.growth_after, 6)) for r in got] == [("A", day(21), 0.1, -0.05)]
+
+
+def test_costs_of_many_series_are_computed_side_by_side():
+    days = np.cumsum(np.random.default_rng(5).integers(1, 3, (3, 40)), axis=1).astype(float)
+    values = np.random.default_rng(6).normal(size=(3, 40))
+    assert np.array_equal(segmentation.run_costs(days, values), [segmentation.run_costs(d, v) for d, v in zip(days, values, strict=True)])
