@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,25 @@ class KeyedTable:
         return latest.select(F.inline("rows"))
 
 
+REFLECTED_SCHEMA = T.StructType([T.StructField("location", T.StringType())])
+
+
+def catch_up(tables: Sequence[KeyedTable], stores: Sequence[BatchTable], reflected: BatchTable) -> None:
+    """Update tables keyed by location, in order, with all batches of ``stores`` that they do not reflect yet.
+
+    ``reflected`` holds the locations of every batch already taken in.  It is written last, so a run that
+    stops halfway is made up for by the next one.
+    """
+    done = reflected.applied_batches()
+    pending = [store.read().where(~F.col(BATCH).isin(*done)) for store in stores if store.applied_batches() - done]
+    if not pending:
+        return
+    touched = reduce(DataFrame.unionByName, [rows.select("location", BATCH) for rows in pending]).distinct()
+    for table in tables:
+        table.update(touched)
+    reflected.write(touched)
+
+
 def scorecard_table(spark: SparkSession, path: str, cases: BatchTable) -> KeyedTable:
     """Country scorecard rows of the touched locations, recomputed from the clean cases store."""
 

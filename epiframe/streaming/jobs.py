@@ -39,8 +39,10 @@ class CleanUpsert:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         bid = f"{self.name}-{batch_id}"
+        merge_batches(self.store, batch.withColumn(BATCH, F.lit(bid)), self.spec, [bid])
+        if not self.derived_tables:
+            return
         with UPDATE_LOCK:
-            merge_batches(self.store, batch.withColumn(BATCH, F.lit(bid)), self.spec, [bid])
             # The store holds one row for each location and day of the batch.
             scope = self.store.read().where(F.col(BATCH) == bid).select("location", "date")
             for table in self.derived_tables:
@@ -109,8 +111,8 @@ def _rollout_streams(spark, case_dir, vax_dir, work_dir, with_alerts: bool):
     if with_alerts:
         alerts = derived.alerts_table(spark, f"{work_dir}/alerts", rollout)
         tables.append(alerts)
-    case_handler = CleanUpsert("cases", CASES, cases, tables)
-    vax_handler = CleanUpsert("vaccinations", VACCINATIONS, vax, tables)
+    case_handler = CleanUpsert("cases", CASES, cases, [])
+    vax_handler = CleanUpsert("vaccinations", VACCINATIONS, vax, [])
     writers = []
     for stream, handler, name in (
         (report_stream(spark, case_dir, CASES), case_handler, "cases"),
@@ -124,14 +126,15 @@ def _rollout_streams(spark, case_dir, vax_dir, work_dir, with_alerts: bool):
         )
     for w in writers:
         w.awaitTermination()
+    derived.catch_up(tables, [cases, vax], BatchTable(spark, f"{work_dir}/reflected", derived.REFLECTED_SCHEMA))
     return rollout, alerts
 
 
 def stream_vaccination_rollout(spark: SparkSession, case_dir: str, vax_dir: str, work_dir: str) -> DataFrame:
     """Keep every country's running doses current from case and vaccination report streams.
 
-    A late row changes every later running total of its location, so each
-    batch recomputes the whole series of the locations it touched.
+    A late row changes every later running total of its location, so the whole series of every location
+    touched is recomputed, once for all batches of both streams that arrived since the last run.
     """
     rollout, _ = _rollout_streams(spark, case_dir, vax_dir, f"{work_dir}/vaccination_rollout", with_alerts=False)
     return rollout.read()

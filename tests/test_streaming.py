@@ -6,6 +6,7 @@ import tempfile
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+import pytest
 from builders import day, raw_cases, raw_vax
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from epiframe.plans.merge import open_store
 from epiframe.schema import CASES
 from epiframe.streaming import events
 from epiframe.streaming import jobs as streams
+from epiframe.streaming.derived import KeyedTable
 
 BASE = datetime(2021, 1, 1, tzinfo=timezone.utc)
 
@@ -113,6 +115,35 @@ def test_rollout_and_alert_streams(spark):
     assert _sorted(alerts) == expected and expected
 
 
+def test_rollout_is_computed_once_a_run_and_makes_up_for_a_stopped_one(spark, monkeypatch):
+    cases = raw_cases(spark, _case_rows())
+    vax = raw_vax(spark, [{"location": c, "date": day(d), "new_vaccinations": str(d), "release_ts": BASE + timedelta(days=d)} for c in "ABC" for d in range(1, 21)])
+    root = tempfile.mkdtemp(prefix="stream-once-")
+    updates, update = [], KeyedTable.update
+
+    def counted(table, scope):
+        updates.append(sorted({r.location for r in scope.collect()}))
+        if len(updates) == 2:
+            raise OSError("stopped")
+        update(table, scope)
+
+    monkeypatch.setattr(KeyedTable, "update", counted)
+
+    def run():
+        return streams.stream_vaccination_rollout(spark, f"{root}/cases", f"{root}/vax", f"{root}/work")
+
+    _arrive(cases, f"{root}/cases", WINDOWS)
+    _arrive(vax.where("location != 'C'"), f"{root}/vax", WINDOWS)
+    run()
+    _arrive(vax.where("location = 'C'"), f"{root}/vax", WINDOWS)
+    with pytest.raises(OSError, match="stopped"):
+        run()
+    run()
+    got = run()
+    assert updates == [["A", "B", "C"], ["C"], ["C"]]
+    assert _sorted(got) == _sorted(vaccination.vaccination_rollout(cleaning.clean_cases(cases), cleaning.clean_vaccinations(vax), None))
+
+
 def test_late_quarantine_matches_brute_force(spark):
     rows = _case_rows()
     raw = raw_cases(spark, rows)
