@@ -14,14 +14,14 @@ DEFAULT_CUTOFF = "2022-07-01 00:00:00"
 _VALUES = ("population", "total_cases", "total_deaths")
 
 
-def scorecard_restatements(raw_cases: DataFrame, cutoff: str | datetime) -> DataFrame:
+def scorecard_restatements(raw_cases: DataFrame, cutoff: str | datetime, cases: DataFrame | None = None) -> DataFrame:
     """Scorecard pairs whose population, cases or deaths differ between the cutoff and now.
 
     NULL equals NULL; a pair present on one side only counts as changed, with
-    NULL for the other side's values.
+    NULL for the other side's values.  ``cases`` is the clean table of all reports, if there is one already.
     """
     before = totals.entity_maxima(cleaning.clean_cases(cleaning.as_of(raw_cases, cutoff)))
-    after = totals.entity_maxima(cleaning.clean_cases(raw_cases))
+    after = totals.entity_maxima(cleaning.clean_cases(raw_cases) if cases is None else cases)
     b = before.select("continent", "location", F.lit(True).alias("_b"), *[F.col(c).alias(f"{c}_before") for c in _VALUES])
     a = after.select("continent", "location", F.lit(True).alias("_a"), *[F.col(c).alias(f"{c}_after") for c in _VALUES])
     both = b.join(a, ["continent", "location"], "full_outer")

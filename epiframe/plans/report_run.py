@@ -104,7 +104,7 @@ def build_reports(
         "wave_summary": outlook.wave_summary(cases),
         "nowcast_recent_cases": outlook.nowcast_recent_cases(raw_cases),
         "key_findings": key_findings(raw_cases, cases, vax, params),
-        "scorecard_restatements": scorecard_restatements(raw_cases, DEFAULT_CUTOFF),
+        "scorecard_restatements": scorecard_restatements(raw_cases, DEFAULT_CUTOFF, cases),
         "approx_distinct_locations": approx.approx_distinct_locations(raw_cases),
         "approx_daily_reporting_locations": approx.approx_daily_reporting_locations(raw_cases),
         "approx_heavy_reporters": approx.approx_heavy_reporters(raw_cases),

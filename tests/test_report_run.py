@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime, timezone
 
+from builders import day, raw_cases, raw_vax
+
+from epiframe.operators import cleaning
 from epiframe.plans import jobs, report_run
+from epiframe.schema import RunParams
 
 
 def test_full_run_produces_every_report_once(spark, data_root):
@@ -35,3 +40,16 @@ def test_full_run_stores_values(spark, data_root):
     assert "scorecard_restatements" in summary
     stored = spark.read.parquet(os.path.join(out, "reports", "country_scorecard"))
     assert sorted(map(str, stored.collect())) == sorted(map(str, jobs.country_scorecard(spark, tables_dir).collect()))
+
+
+def test_restatements_start_from_the_stored_clean_cases(spark, tmp_path):
+    rows = [
+        {"location": "A", "date": day(1), "total_cases": "5", "release_ts": datetime(2022, 1, 1, tzinfo=timezone.utc)},
+        {"location": "A", "date": day(2), "total_cases": "9", "release_ts": datetime(2023, 1, 1, tzinfo=timezone.utc)},
+    ]
+    raw, vax = raw_cases(spark, rows), raw_vax(spark, [{"date": day(1)}])
+    cleaning.clean_cases(raw).write.parquet(str(tmp_path / "clean"))
+    clean = spark.read.parquet(str(tmp_path / "clean"))
+    report = report_run.build_reports(raw, vax, clean, cleaning.clean_vaccinations(vax), RunParams())["scorecard_restatements"]
+    assert sorted(report.inputFiles()) == sorted(clean.inputFiles())
+    assert [(r.location, r.total_cases_before, r.total_cases_after) for r in report.collect()] == [("A", 5, 9)]
